@@ -7,6 +7,7 @@ shared folder where jobs keep checkpoints, sink tables and lineage cuts.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,12 +48,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs; an error when unset."""
+    """Shared folder for checkpoints and job outputs.
+
+    Read from the session (`spark.checkpoint.dir`).  Only a local-mode session
+    without one (a test or a laptop run) gets a fresh temporary folder; on a
+    cluster an unset folder is an error, since executors cannot share a
+    machine-local path.
+    """
     root = checkpoint_dir(spark)
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a location every executor can reach")
+            "no shared folder: set spark.checkpoint.dir to a location every executor can reach")
+    root = tempfile.mkdtemp(prefix="chatpulse-")
+    spark.sparkContext.setCheckpointDir(root)
+    return checkpoint_dir(spark) or root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure `DataFrame.checkpoint` has a reliable folder; returns it."""
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
