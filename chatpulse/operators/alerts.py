@@ -116,3 +116,63 @@ def recent_signals(signals: DataFrame, n: int = 60) -> DataFrame:
         "total_messages", F.col("s1_chat_load").alias("s1"), F.col("s2_tech_health").alias("s2"),
         F.col("s3_demand_pressure").alias("s3"), F.col("s4_backseat_pressure").alias("s4"),
         F.col("s5_toxic_pressure").alias("s5"), F.col("s6_engagement_heat").alias("s6"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+def _signal_rows_sql(windowed_sql: str) -> str:
+    """Long form of windowed signals: one row per window and signal."""
+    parts = []
+    for s in SIGNAL_NAMES:
+        th = DEFAULT_THRESHOLDS[s]
+        hot, calm = STATUS_TEXT.get(s, (None, None))
+        status = (f"CASE WHEN {_SIGNAL_COLUMN[s]} > {th} THEN '{hot}' ELSE '{calm}' END"
+                  if hot else "NULL::VARCHAR")
+        parts.append(
+            f"SELECT topic, window_start, '{s}' AS signal, {_SIGNAL_COLUMN[s]} AS value, "
+            f"{th}::DOUBLE AS threshold, {_SIGNAL_COLUMN[s]} > {th} AS alert, {status} AS status, "
+            f"{'true' if s in GOOD_SIGNALS else 'false'} AND {_SIGNAL_COLUMN[s]} > {th} "
+            f"AS good_event FROM w")
+    return f"WITH w AS ({windowed_sql}) " + " UNION ALL ".join(parts)
+
+
+def _sql_defs():
+    from chatpulse.operators.signals import WINDOWED_SIGNALS_SQL
+
+    threshold = _signal_rows_sql(WINDOWED_SIGNALS_SQL)
+    summary = f"""
+WITH a AS ({threshold})
+SELECT topic, CAST(timezone('UTC', window_start) AS DATE) AS day, signal,
+       count(*) AS windows, count(*) FILTER (WHERE alert) AS alerts, max(value) AS max_value
+FROM a GROUP BY ALL
+"""
+    recent = f"""
+WITH w AS ({WINDOWED_SIGNALS_SQL}), r AS (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY window_start DESC) AS rn,
+         count(*) OVER (PARTITION BY topic) AS n FROM w)
+SELECT topic, window_start, CAST(least(n, 60) - rn + 1 AS INTEGER) AS seq, total_messages,
+       s1_chat_load AS s1, s2_tech_health AS s2, s3_demand_pressure AS s3,
+       s4_backseat_pressure AS s4, s5_toxic_pressure AS s5, s6_engagement_heat AS s6
+FROM r WHERE rn <= 60
+"""
+    episodes = f"""
+WITH w AS ({WINDOWED_SIGNALS_SQL}), hot AS (
+  SELECT topic, 'S5' AS signal, 'toxic_wave' AS kind, window_start, window_end,
+         s5_toxic_pressure AS value FROM w WHERE s5_toxic_pressure > 5
+  UNION ALL
+  SELECT topic, 'S6', 'highlight', window_start, window_end, s6_engagement_heat
+  FROM w WHERE s6_engagement_heat > 15
+), runs AS (
+  SELECT *, epoch(window_start)::BIGINT // 60
+            - row_number() OVER (PARTITION BY topic, signal ORDER BY window_start) AS run
+  FROM hot)
+SELECT topic, signal, kind, min(window_start) AS start, max(window_end) AS "end",
+       count(*) AS windows, max(value) AS peak, arg_min(window_start, (-value, window_start))
+       AS peak_start
+FROM runs GROUP BY topic, signal, kind, run
+"""
+    return threshold, summary, recent, episodes
+
+
+THRESHOLD_ALERTS_SQL, TOPIC_ALERT_SUMMARY_SQL, RECENT_SIGNALS_SQL, ALERT_EPISODES_SQL = \
+    _sql_defs()

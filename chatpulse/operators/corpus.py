@@ -142,3 +142,64 @@ def dedup_cleaned_text(corpus: DataFrame, text_col: str = "text") -> DataFrame:
         F.count(F.lit(1)).alias("group_size"),
     ).select("_first.row_no", text_col, *[f"_first.{c}" for c in others if c != "row_no"],
              "group_size")
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+READ_LABELED_CORPUS_SQL = """
+SELECT row_no, message, emotion, toxicity, interaction_type FROM labeled_messages
+"""
+
+DEDUP_MESSAGES_SQL = """
+SELECT row_no, message, emotion, toxicity, interaction_type FROM (
+  SELECT *, row_number() OVER (PARTITION BY message ORDER BY row_no) AS rn
+  FROM labeled_messages) WHERE rn = 1
+"""
+
+DROP_MISLABELED_SQL = """
+SELECT row_no, message, emotion, toxicity, interaction_type FROM labeled_messages
+WHERE emotion IS DISTINCT FROM 'viewer_request'
+"""
+
+TAKE_ROWS_SQL = """
+SELECT row_no, message, emotion, toxicity, interaction_type FROM labeled_messages
+ORDER BY row_no LIMIT 13000
+"""
+
+DEDUP_ROWS_SQL = """
+SELECT min(row_no) AS row_no, "Data", "Class" FROM sentiment_corpus GROUP BY "Data", "Class"
+"""
+
+TO_TEXT_LABEL_SQL = """
+SELECT 'sentiment' AS dataset, row_no, "Data" AS text, "Class" AS label FROM sentiment_corpus
+UNION ALL
+SELECT 'emotion', row_no, "Sentence", "Emotion" FROM emotion_corpus
+UNION ALL
+SELECT 'chat', min(row_no), message, emotion FROM labeled_messages GROUP BY message, emotion
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+WITH l AS (
+  SELECT 'emotion' AS label_column, emotion AS value FROM labeled_messages
+  UNION ALL SELECT 'toxicity', toxicity FROM labeled_messages
+  UNION ALL SELECT 'interaction_type', interaction_type FROM labeled_messages
+), c AS (SELECT label_column, value, count(*) AS count FROM l WHERE value IS NOT NULL GROUP BY ALL)
+SELECT label_column, value, count,
+       CAST(rank() OVER (PARTITION BY label_column ORDER BY count DESC) AS INTEGER) AS rank,
+       (SELECT count(*) FROM labeled_messages) AS total_rows
+FROM c
+"""
+
+_PREPARED_BEFORE_SPLIT_SQL = """
+WITH first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message ORDER BY row_no) AS rn
+                 FROM labeled_messages) WHERE rn = 1
+), kept AS (
+  SELECT * FROM first WHERE emotion IS DISTINCT FROM 'viewer_request' ORDER BY row_no LIMIT 13000
+)
+SELECT min(row_no) AS row_no, message AS text, emotion AS label FROM kept GROUP BY message, emotion
+"""
+
+# The split itself is a seeded hash and is not restated; these rows are the
+# corpus before it.
+PREPARED_CORPUS_ROWS_SQL = _PREPARED_BEFORE_SPLIT_SQL

@@ -129,3 +129,99 @@ def prediction_loss(outputs: DataFrame, labels: DataFrame, alpha: float = 0.2,
     return rows.select("model", loss.alias("loss")).groupBy("model").agg(
         F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss_mean"),
         F.sum("loss").alias("loss_sum"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+_SCORED_SQL = """
+WITH k AS (SELECT model, count(*) AS n_classes FROM model_labels GROUP BY model),
+o AS (
+  SELECT o.*, o.logits IS NOT NULL AND len(o.logits) = k.n_classes AS usable
+  FROM model_outputs o LEFT JOIN k USING (model)
+)
+"""
+
+CLASS_PROBABILITIES_SQL = _SCORED_SQL + """
+SELECT output_id, model,
+       CASE WHEN coalesce(usable, false) THEN list_transform(logits,
+         lambda x: exp(x - list_max(logits)) / list_sum(list_transform(logits,
+              lambda y: exp(y - list_max(logits))))) END AS probs
+FROM o
+"""
+
+TOP_LABEL_SQL = _SCORED_SQL + """, t AS (
+  SELECT output_id, model,
+         CASE WHEN coalesce(usable, false)
+              THEN CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) END AS class_index,
+         CASE WHEN coalesce(usable, false) THEN 1.0 / list_sum(list_transform(logits,
+              lambda y: exp(y - list_max(logits)))) END AS confidence
+  FROM o)
+SELECT t.output_id, t.model, t.class_index, l.label, t.confidence
+FROM t LEFT JOIN model_labels l ON l.model = t.model AND l.class_index = t.class_index
+"""
+
+DECODE_LABELS_SQL = """
+WITH t AS (SELECT output_id, model,
+                  CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) AS class_index
+           FROM model_outputs)
+SELECT t.output_id, t.model, t.class_index, l.label
+FROM t LEFT JOIN model_labels l ON l.model = t.model AND l.class_index = t.class_index
+"""
+
+_NORM_TRUTH = "lower(regexp_replace(true_label, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))"
+
+CONFUSION_COUNTS_SQL = f"""
+WITH top AS ({TOP_LABEL_SQL}),
+p AS (SELECT o.model, {_NORM_TRUTH} AS truth, top.label AS prediction
+      FROM model_outputs o JOIN top USING (output_id))
+SELECT model, truth, prediction, count(*) AS count FROM p
+WHERE truth IS NOT NULL AND prediction IS NOT NULL GROUP BY ALL
+"""
+
+_PER_LABEL_SQL = f"""
+WITH c AS ({CONFUSION_COUNTS_SQL}), pl AS (
+  SELECT model, label, sum(tp) AS tp, sum(predicted) AS predicted, sum(support) AS support FROM (
+    SELECT model, truth AS label, CASE WHEN truth = prediction THEN count ELSE 0 END AS tp,
+           0 AS predicted, count AS support FROM c
+    UNION ALL
+    SELECT model, prediction, 0, count, 0 FROM c) GROUP BY ALL
+), f AS (
+  SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS precision,
+            CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall FROM pl
+), g AS (
+  SELECT *, CASE WHEN precision + recall > 0
+                 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1 FROM f)
+"""
+
+CLASSIFICATION_METRICS_SQL = _PER_LABEL_SQL + """
+SELECT model, CAST(sum(support) AS BIGINT) AS n, sum(tp) / sum(support) AS accuracy,
+       avg(f1) AS f1_macro, sum(f1 * support) / sum(support) AS f1_weighted
+FROM g GROUP BY model
+"""
+
+CLASS_REPORT_SQL = _PER_LABEL_SQL + """
+SELECT v.model, v.class_index, v.label, coalesce(g.precision, 0) AS precision,
+       coalesce(g.recall, 0) AS recall, coalesce(g.f1, 0) AS f1,
+       CAST(coalesce(g.support, 0) AS BIGINT) AS support
+FROM model_labels v LEFT JOIN g ON g.model = v.model AND g.label = v.label
+"""
+
+PREDICTION_LOSS_SQL = _SCORED_SQL + f""", t AS (
+  SELECT o.model, o.logits, l.class_index AS ti
+  FROM o JOIN model_labels l ON l.model = o.model AND l.label = {_NORM_TRUTH}
+  WHERE coalesce(o.usable, false)
+), p AS (
+  SELECT model, logits[ti + 1] - list_max(logits)
+         - ln(list_sum(list_transform(logits, lambda y: exp(y - list_max(logits))))) AS log_p FROM t)
+SELECT model, count(*) AS n, avg(0.2 * pow(1 - exp(log_p), 2) * -log_p) AS loss_mean,
+       sum(0.2 * pow(1 - exp(log_p), 2) * -log_p) AS loss_sum
+FROM p GROUP BY model
+"""
+
+EMBED_MESSAGES_SQL = """
+SELECT output_id, model,
+  list_transform(range(1, CAST(len(token_vectors[1]) AS BIGINT) + 1), lambda j: CAST(list_sum(list_transform(range(1, CAST(len(token_vectors) AS BIGINT) + 1),
+         lambda i: token_vectors[i][j] * coalesce(attention_mask[i], 0)))
+         / greatest(coalesce(list_sum(attention_mask), 0), 1e-9) AS FLOAT)) AS embedding
+FROM model_outputs
+"""

@@ -114,6 +114,26 @@ def aggregate_signals(flagged: DataFrame, keys: Sequence[str | Column],
         signal_values(rate_scale))
 
 
+def window_counts(history: DataFrame, seconds: int = 60, keys: Sequence[str] = ("topic",),
+                  spec: SignalSpec = CHAT_SPEC, time_col: str = "timestamp") -> DataFrame:
+    """Message and predicate counts per key and epoch-aligned window.
+
+    Counts are additive, so partial counts of separate batches sum to the
+    counts of their union (see `signals_from_counts`).
+    """
+    flagged = with_flags(history.where(F.col(time_col).isNotNull()), spec)
+    w = F.window(time_col, f"{seconds} seconds").alias("window")
+    out = flagged.groupBy(*keys, w).agg(*count_aggregates())
+    return out.select(*keys, F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "total_messages",
+                      *COUNT_COLUMNS)
+
+
+def signals_from_counts(counts: DataFrame, seconds: int = 60) -> DataFrame:
+    """Add S1-S6 to rows of counts for windows of `seconds`."""
+    return counts.withColumns(signal_values(60.0 / seconds))
+
+
 def windowed_signals(history: DataFrame, seconds: int = 60, keys: Sequence[str] = ("topic",),
                      spec: SignalSpec = CHAT_SPEC, time_col: str = "timestamp") -> DataFrame:
     """Signals per key and epoch-aligned tumbling event-time window.
@@ -121,12 +141,16 @@ def windowed_signals(history: DataFrame, seconds: int = 60, keys: Sequence[str]
     Works unchanged on a stream: the window is Spark's `window()`, so a
     watermark on `time_col` lets the state store drop closed windows.
     """
-    flagged = with_flags(history.where(F.col(time_col).isNotNull()), spec)
-    w = F.window(time_col, f"{seconds} seconds").alias("window")
-    out = aggregate_signals(flagged, [*keys, w], 60.0 / seconds)
-    return out.select(*keys, F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "total_messages",
-                      *COUNT_COLUMNS, *SIGNAL_COLUMNS)
+    counts = window_counts(history, seconds, keys, spec, time_col)
+    return signals_from_counts(counts, seconds).select(
+        *keys, "window_start", "window_end", "total_messages", *COUNT_COLUMNS, *SIGNAL_COLUMNS)
+
+
+def merge_counts(counts: DataFrame, keys: Sequence[str] = ("topic", "window_start")) -> DataFrame:
+    """Sum partial counts of the same window (e.g. from several batches)."""
+    return counts.groupBy(*keys).agg(
+        F.max("window_end").alias("window_end"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("total_messages", *COUNT_COLUMNS)])
 
 
 def first_copy_per_id(df: DataFrame, id_col: str = "id",

@@ -144,3 +144,27 @@ def run_page_ingest_batch(spark: SparkSession, base: str) -> DataFrame:
     tables.write_batch(pages.rejected_pages(stored), f"{out}/rejects", batch_id=0)
     tables.write_batch(pages.page_records(stored), f"{out}/records", batch_id=0)
     return tables.read_batches(spark, f"{out}/records").select("message_id", "key", "value")
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+def _stream_sql():
+    from chatpulse.operators.signals import (
+        HOURLY_SIGNALS_SQL, WINDOWED_SIGNALS_SQL, _DEDUP_HISTORY_SQL)
+
+    deduped_windows = WINDOWED_SIGNALS_SQL.replace(
+        "FROM chat_history WHERE", f"FROM ({_DEDUP_HISTORY_SQL}) h WHERE")
+    dedup = (f"SELECT id, video_id, author, message, timezone('UTC', \"timestamp\") AS \"timestamp\", "
+             f"platform, emotion, toxicity, interaction_type, topic, "
+             f"timezone('UTC', ingested_at) AS ingested_at FROM ({_DEDUP_HISTORY_SQL}) h")
+    history = ("SELECT id, video_id, author, message, timezone('UTC', \"timestamp\") AS \"timestamp\", "
+               "platform, emotion, toxicity, interaction_type FROM chat_history")
+    signal_history = (f"SELECT topic, window_start, window_end, total_messages, s1_chat_load, "
+                      f"s2_tech_health, s3_demand_pressure, s4_backseat_pressure, "
+                      f"s5_toxic_pressure, s6_engagement_heat FROM ({WINDOWED_SIGNALS_SQL})")
+    backfill = (f"SELECT CAST(window_start AS DATE) AS day, * FROM ({HOURLY_SIGNALS_SQL})")
+    return deduped_windows, dedup, history, signal_history, backfill
+
+
+(HISTORY_SIGNAL_STREAM_SQL, DEDUP_STREAM_SQL, WRITE_HISTORY_SQL, WRITE_SIGNAL_HISTORY_SQL,
+ SIGNAL_HISTORY_BACKFILL_SQL) = _stream_sql()

@@ -52,3 +52,30 @@ def page_records(pages: DataFrame) -> DataFrame:
     unique = flat.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
     return encode_chat(unique, time_col="fetched_at", id_col="message_id") \
         .select("message_id", "key", "value")
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+def _item(path: str) -> str:
+    return f"json_extract(body, '$.items[' || i || ']{path}')"
+
+
+FLATTEN_CHAT_PAGES_SQL = f"""
+WITH g AS (
+  SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM chat_pages
+), p AS (
+  SELECT * FROM g WHERE json_type(body) = 'OBJECT'
+), i AS (
+  SELECT p.*, i FROM p, range(CAST(coalesce(json_array_length(body, '$.items'), 0) AS BIGINT)) t(i)
+)
+SELECT page_id, CAST(i AS INTEGER) AS item_pos,
+       json_extract_string(body, '$.items[' || i || '].id') AS message_id, video_id,
+       timezone('UTC', fetched_at) AS fetched_at,
+       json_extract_string(body, '$.items[' || i || '].authorDetails.displayName') AS author,
+       json_extract_string(body, '$.items[' || i || '].snippet.displayMessage') AS message,
+       'youtube' AS platform
+FROM i
+WHERE coalesce(json_type({_item('.id')}), 'NULL') <> 'NULL'
+  AND coalesce(json_type({_item('.snippet')}), 'NULL') <> 'NULL'
+  AND coalesce(json_type({_item('.authorDetails')}), 'NULL') <> 'NULL'
+"""

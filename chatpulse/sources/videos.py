@@ -112,3 +112,25 @@ def link_chat_status(links: DataFrame, responses: DataFrame) -> DataFrame:
         "link_id", "topic", "video_id", "request_id",
         F.coalesce(F.col("status"), F.lit("never_checked")).alias("status"),
         "live_chat_id")
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+ACTIVE_CHATS_SQL = """
+WITH g AS (
+  SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM video_responses
+), r AS (
+  SELECT *, coalesce(json_type(body) = 'OBJECT', false) AS ok,
+         json_extract_string(body, '$.items[0].liveStreamingDetails.activeLiveChatId') AS chat
+  FROM g
+), s AS (
+  SELECT request_id, video_id, timezone('UTC', fetched_at) AS fetched_at, chat,
+         CASE WHEN NOT ok THEN 'bad_response'
+              WHEN coalesce(json_array_length(body, '$.items'), 0) = 0 THEN 'not_found'
+              WHEN coalesce(length(chat), 0) = 0 THEN 'no_active_chat'
+              ELSE 'active' END AS status
+  FROM r)
+SELECT request_id, video_id, fetched_at, status,
+       CASE WHEN status = 'active' THEN chat END AS live_chat_id
+FROM s
+"""
