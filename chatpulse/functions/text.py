@@ -104,9 +104,12 @@ def squeeze_spaces(c: Column) -> Column:
 
 
 def tokens(c: Column) -> Column:
-    """White-space separated tokens; empty text gives no tokens."""
-    trimmed = squeeze_spaces(c)
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
+    """White-space separated tokens; empty text gives no tokens, NULL gives NULL.
+
+    Every stage refers to its input exactly once, so chaining stages keeps
+    the expression tree linear in the number of stages.
+    """
+    return F.filter(F.split(squeeze_spaces(c), " "), lambda w: w != "")
 
 
 def _map_literal(mapping: Mapping[str, str]) -> Column:
@@ -124,7 +127,7 @@ def map_tokens(c: Column, mapping: Mapping[str, str], lower_lookup: bool) -> Col
         key = F.lower(w) if lower_lookup else w
         return F.coalesce(F.try_element_at(lookup, key), w)
 
-    return F.when(c.isNotNull(), F.array_join(F.transform(tokens(c), one), " "))
+    return F.array_join(F.transform(tokens(c), one), " ")
 
 
 def map_gamer_terms(c: Column, gamer: Mapping[str, str]) -> Column:

@@ -51,7 +51,9 @@ def _draw(offset: Column, pos: Column) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
+    # Cleaned text: single spaces.  '' splits into one empty token, which is
+    # never changed by a typo and only ever deleted, so '' stays ''.
+    return F.split(text, " ")
 
 
 def _is_tag(w: Column) -> Column:
@@ -62,7 +64,7 @@ def delete_words(text: Column, row_id: Column, seed: int = 42, p: float = 0.2) -
     """Delete each non-tag token with probability `p`; keep order and tags."""
     offset = _unit(F.lit(seed), F.lit("delete"), row_id)
     kept = F.filter(_tokens(text), lambda w, i: _is_tag(w) | (_draw(offset, i) >= F.lit(p)))
-    return F.when(text.isNotNull(), F.array_join(kept, " "))
+    return F.array_join(kept, " ")
 
 
 def keyboard_typos(text: Column, row_id: Column, seed: int = 42, word_p: float = 0.2,
@@ -88,7 +90,7 @@ def keyboard_typos(text: Column, row_id: Column, seed: int = 42, word_p: float =
         chosen = ~_is_tag(w) & (_draw(word_offset, i) < F.lit(word_p))
         return F.when(chosen, swap_chars(w, i)).otherwise(w)
 
-    return F.when(text.isNotNull(), F.array_join(F.transform(_tokens(text), token), " "))
+    return F.array_join(F.transform(_tokens(text), token), " ")
 
 
 def augment_corpus(train: DataFrame, text_col: str = "text", id_col: str = "row_no",

@@ -70,7 +70,10 @@ def clean_messages(df: DataFrame, lexicons: Lexicons, col: str = "message",
                    out_col: str = "text", stages: Sequence[str] = DEFAULT_STAGES) -> DataFrame:
     """Add the cleaned text beside the original column.
 
-    The chain is one `select` of built-in expressions: it adds no shuffle and
-    no Python worker, and scales with the scan.
+    One projection per stage, all built-in expressions: they fuse into one
+    whole-stage-codegen pipeline with no shuffle and no Python worker.
     """
-    return df.withColumn(out_col, clean_text(F.col(col), lexicons, stages))
+    out = df.withColumn(out_col, F.col(col))
+    for name in stages:
+        out = out.withColumn(out_col, stage_function(name, lexicons)(F.col(out_col)))
+    return out

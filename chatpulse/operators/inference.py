@@ -88,8 +88,7 @@ def tokenize(text: Column, tokenizer_file: str, max_len: int = 128, pad_id: int
 
 def hashed_token_vectors(text: Column, dim: int = 32, seed: int = 7) -> Column:
     """Per-token pseudo-random vectors with entries in [-1, 1); tokens split on spaces."""
-    toks = F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<string>")) \
-        .otherwise(F.split(text, " "))
+    toks = F.filter(F.split(F.coalesce(text, F.lit("")), " "), lambda w: w != "")
     dims = F.sequence(F.lit(0), F.lit(dim - 1))
 
     def vec(tok: Column) -> Column:
