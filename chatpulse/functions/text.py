@@ -73,17 +73,32 @@ def strip_mentions(c: Column) -> Column:
     return F.regexp_replace(c, rf"@{WORD}+", "")
 
 
+def emoticon_rule_patterns() -> list[tuple[str, str]]:
+    """(Java pattern, tag) per emoticon rule, in order."""
+    return [(f"(?iu){pattern}", tag) for pattern, tag in EMOTICON_RULES]
+
+
+def any_of(patterns: Sequence[str]) -> str:
+    """One pattern that finds a match wherever any of `patterns` would."""
+    return "|".join(f"(?:{p})" for p in patterns)
+
+
 def tag_emoticons(c: Column) -> Column:
     """Replace laughing and sad emoticons by space-padded tags, rule by rule."""
     out = c
-    for pattern, tag in EMOTICON_RULES:
-        out = F.regexp_replace(out, f"(?iu){pattern}", tag)
+    for pattern, tag in emoticon_rule_patterns():
+        out = F.regexp_replace(out, pattern, tag)
     return out
 
 
 def collapse_letters(c: Column) -> Column:
-    """Cut a run of one repeated lower-case letter to two copies."""
-    return F.regexp_replace(c, f"([{REPEATABLE_LETTERS}])\\1+", "$1$1")
+    """Cut a run of one repeated lower-case letter to two copies.
+
+    The lookahead (a lower-case letter followed by itself) rejects almost
+    every position with one property test before the long letter class is
+    tried; every repeatable letter is lower case, so the result is the same.
+    """
+    return F.regexp_replace(c, f"(?=(\\p{{Ll}})\\1)([{REPEATABLE_LETTERS}])\\2+", "$2$2")
 
 
 def collapse_emoji(c: Column) -> Column:
@@ -166,13 +181,17 @@ def _java_replacement(text: str) -> str:
     return text.replace("\\", "\\\\").replace("$", "\\$")
 
 
+def slang_rule_patterns(slang: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    """(Java pattern, replacement) per slang term, in lexicon order."""
+    return [(slang_pattern(term), _java_replacement(tag)) for term, tag in slang if term]
+
+
 def tag_slang(c: Column, slang: Sequence[tuple[str, str]]) -> Column:
     """Replace slang terms, in lexicon order, by their tag; later terms see
     earlier output.  One regex per term keeps the sequential meaning exact."""
     out = c
-    for term, tag in slang:
-        if term:
-            out = F.regexp_replace(out, slang_pattern(term), _java_replacement(tag))
+    for pattern, tag in slang_rule_patterns(slang):
+        out = F.regexp_replace(out, pattern, tag)
     return out
 
 

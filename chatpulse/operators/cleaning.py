@@ -66,14 +66,40 @@ def with_optional_stages(emoji: bool = False, noise: bool = False) -> tuple[str,
     return tuple(chosen)
 
 
+GUARD = "_rules_apply"
+
+
+def apply_rules_guarded(df: DataFrame, col: str, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Apply ordered regex replacements, skipping rows where none can match.
+
+    One combined pattern finds out whether any rule matches the input; if
+    none does, no replacement happens and so no later rule can match either,
+    which makes skipping exact.  Rows with a match get every rule in order.
+    """
+    if not rules:
+        return df
+    out = df.withColumn(GUARD, F.coalesce(
+        F.regexp_like(F.col(col), F.lit(text.any_of([p for p, _ in rules]))), F.lit(False)))
+    for pattern, replacement in rules:
+        out = out.withColumn(col, F.when(F.col(GUARD), F.regexp_replace(
+            F.col(col), pattern, replacement)).otherwise(F.col(col)))
+    return out.drop(GUARD)
+
+
 def clean_messages(df: DataFrame, lexicons: Lexicons, col: str = "message",
                    out_col: str = "text", stages: Sequence[str] = DEFAULT_STAGES) -> DataFrame:
     """Add the cleaned text beside the original column.
 
     One projection per stage, all built-in expressions: they fuse into one
-    whole-stage-codegen pipeline with no shuffle and no Python worker.
+    whole-stage-codegen pipeline with no shuffle and no Python worker.  The
+    multi-rule stages (emoticons, slang) skip rows where no rule matches.
     """
     out = df.withColumn(out_col, F.col(col))
     for name in stages:
-        out = out.withColumn(out_col, stage_function(name, lexicons)(F.col(out_col)))
+        if name == "tag_emoticons":
+            out = apply_rules_guarded(out, out_col, text.emoticon_rule_patterns())
+        elif name == "tag_slang":
+            out = apply_rules_guarded(out, out_col, text.slang_rule_patterns(lexicons.slang))
+        else:
+            out = out.withColumn(out_col, stage_function(name, lexicons)(F.col(out_col)))
     return out
