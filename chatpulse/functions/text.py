@@ -78,6 +78,21 @@ def emoticon_rule_patterns() -> list[tuple[str, str]]:
     return [(f"(?iu){pattern}", tag) for pattern, tag in EMOTICON_RULES]
 
 
+# Emoticon rules that can run as one alternation pass each, in order.  Within
+# a block no rule's match can contain the first character of an earlier
+# rule's match, so a leftmost-first single pass picks the same matches as one
+# pass per rule.  Rule 14 ('hix+') can contain the 'x' that starts rule 3
+# ('xd+'), so it keeps a pass of its own.
+EMOTICON_BLOCKS = ((0, 1, 2, 3, 4, 5, 6, 7), (8, 9, 10, 11, 12), (13,))
+
+
+def emoticon_passes() -> list[tuple[str, str]]:
+    """(Java pattern, tag) per pass: equal to applying the rules one by one."""
+    return [("(?iu)" + any_of([EMOTICON_RULES[i][0] for i in block]),
+             EMOTICON_RULES[block[0]][1])
+            for block in EMOTICON_BLOCKS]
+
+
 def any_of(patterns: Sequence[str]) -> str:
     """One pattern that finds a match wherever any of `patterns` would."""
     return "|".join(f"(?:{p})" for p in patterns)
@@ -186,6 +201,52 @@ def slang_rule_patterns(slang: Sequence[tuple[str, str]]) -> list[tuple[str, str
     return [(slang_pattern(term), _java_replacement(tag)) for term, tag in slang if term]
 
 
+def _norm_word(word: str) -> str:
+    # Lower case with a trailing run of the last letter cut to one letter, so
+    # words that a repeated-last-letter match could equate compare equal.
+    w = word.lower()
+    return w.rstrip(w[-1]) + w[-1] if w else w
+
+
+def _whole_word_term(term: str, tags: Sequence[str]) -> bool:
+    tag_words = {t.strip("<>").lower() for t in tags}
+    words = term.split(" ")
+    return (_is_word_char(term[0]) and _is_word_char(term[-1]) and "" not in words
+            and not any(w.lower() in tag_words for w in words))
+
+
+def _can_join(block: list[tuple[str, str]], term: str, tag: str,
+              tags: Sequence[str]) -> bool:
+    """True when `term` can share one alternation pass with the earlier terms
+    of `block`: same replacement, whole words at both ends, and no inner word
+    of `term` that could line up with the first word of an earlier term (the
+    only way a later match could start first and overlap an earlier one)."""
+    if block[0][1] != tag or not _whole_word_term(term, tags):
+        return False
+    inner = {_norm_word(w) for w in term.split(" ")[1:]}
+    return all(_whole_word_term(t, tags) and _norm_word(t.split(" ")[0]) not in inner
+               for t, _ in block)
+
+
+def slang_passes(slang: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    """(Java pattern, replacement) per pass, equal to one pass per term.
+
+    Consecutive terms are merged into one alternation while `_can_join`
+    holds; any other term gets a pass of its own.
+    """
+    tags = sorted({tag for _, tag in slang})
+    blocks: list[list[tuple[str, str]]] = []
+    for term, tag in slang:
+        if not term:
+            continue
+        if blocks and _can_join(blocks[-1], term, tag, tags):
+            blocks[-1].append((term, tag))
+        else:
+            blocks.append([(term, tag)])
+    return [("(?iu)" + any_of([slang_pattern(t).removeprefix("(?iu)") for t, _ in block]),
+             _java_replacement(block[0][1])) for block in blocks]
+
+
 def tag_slang(c: Column, slang: Sequence[tuple[str, str]]) -> Column:
     """Replace slang terms, in lexicon order, by their tag; later terms see
     earlier output.  One regex per term keeps the sequential meaning exact."""

@@ -97,9 +97,9 @@ def clean_messages(df: DataFrame, lexicons: Lexicons, col: str = "message",
     out = df.withColumn(out_col, F.col(col))
     for name in stages:
         if name == "tag_emoticons":
-            out = apply_rules_guarded(out, out_col, text.emoticon_rule_patterns())
+            out = apply_rules_guarded(out, out_col, text.emoticon_passes())
         elif name == "tag_slang":
-            out = apply_rules_guarded(out, out_col, text.slang_rule_patterns(lexicons.slang))
+            out = apply_rules_guarded(out, out_col, text.slang_passes(lexicons.slang))
         else:
             out = out.withColumn(out_col, stage_function(name, lexicons)(F.col(out_col)))
     return out
