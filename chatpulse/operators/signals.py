@@ -157,13 +157,15 @@ def first_copy_per_id(df: DataFrame, id_col: str = "id",
                       order_cols: Sequence[str] = ("ingested_at",)) -> DataFrame:
     """Keep one row per non-NULL id (the first by `order_cols`); NULL ids all pass.
 
-    Rows without an id never enter the shuffle, so a flood of id-less rows
-    cannot pile up in one reduce task.
+    One scan: rows are ranked within (id, row number for NULL ids only), so
+    every id-less row is its own group and id-less rows spread across tasks
+    instead of piling into one.  The rank filter runs partially before the
+    shuffle (a window group limit), so map tasks already drop local copies.
     """
-    keyed = df.where(F.col(id_col).isNotNull())
-    rank = F.row_number().over(Window.partitionBy(id_col).orderBy(*order_cols))
-    first = keyed.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy")
-    return first.unionByName(df.where(F.col(id_col).isNull()))
+    solo = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    rank = F.row_number().over(Window.partitionBy(id_col, "_solo").orderBy(*order_cols))
+    return (df.withColumn("_solo", solo).withColumn("_copy", rank)
+            .where(F.col("_copy") == 1).drop("_copy", "_solo"))
 
 
 def hourly_signals(history: DataFrame, spec: SignalSpec = CHAT_SPEC) -> DataFrame:
