@@ -67,12 +67,21 @@ def delete_words(text: Column, row_id: Column, seed: int = 42, p: float = 0.2) -
     return F.array_join(kept, " ")
 
 
+def _chosen(w: Column, i: Column, row_id: Column, seed: int, word_p: float) -> Column:
+    word_offset = _unit(F.lit(seed), F.lit("typo-word"), row_id)
+    return ~_is_tag(w) & (_draw(word_offset, i) < F.lit(word_p))
+
+
+def typo_choices(text: Column, row_id: Column, seed: int = 42, word_p: float = 0.2) -> Column:
+    """Per token, whether `keyboard_typos` picks it for character swaps."""
+    return F.transform(_tokens(text), lambda w, i: _chosen(w, i, row_id, seed, word_p))
+
+
 def keyboard_typos(text: Column, row_id: Column, seed: int = 42, word_p: float = 0.2,
                    char_p: float = 0.1) -> Column:
     """In a share `word_p` of non-tag tokens, swap a share `char_p` of the
     characters that have a keyboard neighbour for one of those neighbours."""
     near = F.create_map(*[F.lit(x) for kv in qwerty_neighbours().items() for x in kv])
-    word_offset = _unit(F.lit(seed), F.lit("typo-word"), row_id)
 
     def swap_chars(w: Column, i: Column) -> Column:
         char_offset = _unit(F.lit(seed), F.lit("typo-char"), row_id, i)
@@ -87,8 +96,7 @@ def keyboard_typos(text: Column, row_id: Column, seed: int = 42, word_p: float =
         return F.array_join(F.transform(chars, one), "")
 
     def token(w: Column, i: Column) -> Column:
-        chosen = ~_is_tag(w) & (_draw(word_offset, i) < F.lit(word_p))
-        return F.when(chosen, swap_chars(w, i)).otherwise(w)
+        return F.when(_chosen(w, i, row_id, seed, word_p), swap_chars(w, i)).otherwise(w)
 
     return F.array_join(F.transform(_tokens(text), token), " ")
 
