@@ -33,13 +33,21 @@ class Lexicons:
     slang: tuple[tuple[str, str], ...] = ()
 
 
-def _entries(entries: DataFrame, lexicon: str) -> list[tuple[int, str, str]]:
-    rows = entries.where(F.col("lexicon") == lexicon).select("priority", "term", "replacement")
-    n = rows.count()
-    if n > MAX_TERMS:
-        raise ValueError(f"lexicon {lexicon!r} has {n} entries; at most {MAX_TERMS} can be inlined")
-    return sorted((r["priority"], r["term"], r["replacement"]) for r in rows.collect()
-                  if r["term"] is not None and r["replacement"] is not None)
+def _collect_entries(entries: DataFrame) -> dict[str, list[tuple[int, str, str]]]:
+    """All usable entries by lexicon, in priority order; one bounded collect."""
+    rows = entries.where(F.col("lexicon").isin(GAMER, TEENCODE, SLANG)
+                         & F.col("term").isNotNull() & F.col("replacement").isNotNull()) \
+        .select("lexicon", "priority", "term", "replacement")
+    # Fetch one row more than allowed: proof of the bound without a second job.
+    fetched = rows.limit(3 * MAX_TERMS + 1).collect()
+    by_name: dict[str, list[tuple[int, str, str]]] = {GAMER: [], TEENCODE: [], SLANG: []}
+    for r in fetched:
+        by_name[r["lexicon"]].append((r["priority"], r["term"], r["replacement"]))
+    for name, items in by_name.items():
+        if len(items) > MAX_TERMS or len(fetched) > 3 * MAX_TERMS:
+            raise ValueError(f"lexicon {name!r} exceeds {MAX_TERMS} entries; too large to inline")
+        items.sort()
+    return by_name
 
 
 def ordered_mapping(entries: list[tuple[int, str, str]]) -> dict[str, str]:
@@ -52,8 +60,9 @@ def ordered_mapping(entries: list[tuple[int, str, str]]) -> dict[str, str]:
 
 def load_lexicons(entries: DataFrame) -> Lexicons:
     """Read the gamer, teencode and slang lexicons from an entries table."""
+    by_name = _collect_entries(entries)
     return Lexicons(
-        gamer=ordered_mapping(_entries(entries, GAMER)),
-        teencode=ordered_mapping(_entries(entries, TEENCODE)),
-        slang=tuple(ordered_mapping(_entries(entries, SLANG)).items()),
+        gamer=ordered_mapping(by_name[GAMER]),
+        teencode=ordered_mapping(by_name[TEENCODE]),
+        slang=tuple(ordered_mapping(by_name[SLANG]).items()),
     )
