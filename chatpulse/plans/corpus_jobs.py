@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions import text
 from chatpulse.functions.lexicons import Lexicons, load_lexicons
 from chatpulse.operators import augment, cleaning, corpus
+from chatpulse.session import run_folder
 from chatpulse.sources.corpus import read_labeled_corpus
 from chatpulse.sources.tables import read_table, table_path
 
@@ -61,12 +62,19 @@ def run_split_train_test(spark: SparkSession, base: str) -> DataFrame:
     return corpus.split_train_test(unique, "row_no", seed=42).select("row_no", "split")
 
 
-def run_prepare_training_corpus(spark: SparkSession, base: str) -> DataFrame:
+def prepared_corpus(spark: SparkSession, base: str) -> DataFrame:
     return corpus.prepare_training_corpus(labeled(spark, base))
 
 
+def run_prepare_training_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """The training corpus, written as train and test split folders and read back."""
+    out = run_folder(spark, "prepare_training_corpus")
+    prepared_corpus(spark, base).write.partitionBy("split").parquet(out)
+    return spark.read.parquet(out).select("row_no", "text", "label", "split")
+
+
 def run_encode_labels(spark: SparkSession, base: str) -> DataFrame:
-    encoded = corpus.encode_labels(run_prepare_training_corpus(spark, base))
+    encoded = corpus.encode_labels(prepared_corpus(spark, base))
     return encoded.select("row_no", "split", "label", "label_id", "vocab_size")
 
 
@@ -130,7 +138,7 @@ def run_delete_words(spark: SparkSession, base: str) -> DataFrame:
 
 def cleaned_training_corpus(spark: SparkSession, base: str) -> DataFrame:
     """The prepared training corpus with its text cleaned."""
-    prepared = run_prepare_training_corpus(spark, base)
+    prepared = prepared_corpus(spark, base)
     return cleaning.clean_messages(prepared, lexicons(spark, base), col="text", out_col="text")
 
 
