@@ -86,26 +86,28 @@ def tokenize(text: Column, tokenizer_file: str, max_len: int = 128, pad_id: int
 
 # --- native hashed encoder -------------------------------------------------
 
-def hashed_token_vectors(text: Column, dim: int = 32, seed: int = 7) -> Column:
-    """Per-token pseudo-random vectors with entries in [-1, 1); tokens split on spaces."""
-    toks = F.filter(F.split(F.coalesce(text, F.lit("")), " "), lambda w: w != "")
-    dims = F.sequence(F.lit(0), F.lit(dim - 1))
-
-    def vec(tok: Column) -> Column:
-        return F.transform(dims, lambda j: (
-            F.pmod(F.xxhash64(F.lit(seed), tok, j), F.lit(2001)) / F.lit(1000.0) - F.lit(1.0)
-        ).cast("float"))
-
-    return F.transform(toks, vec)
-
-
-def hashed_sentence_vector(text: Column, dim: int = 32, seed: int = 7) -> Column:
-    """Mean of the hashed token vectors (all positions unmasked); zeros for no tokens."""
-    vectors = hashed_token_vectors(text, dim, seed)
-    mask = F.transform(vectors, lambda v: F.lit(1).cast("bigint"))
-    pooled = masked_mean(vectors, mask)
-    return F.when(F.size(vectors) > 0, pooled).otherwise(
-        F.array_repeat(F.lit(0.0).cast("float"), dim))
+def hashed_mean_encoder(df: DataFrame, text_col: str, out_col: str,
+                        dim: int = 256) -> DataFrame:
+    """Sentence vectors: the mean of one-hot hashed token vectors.
+
+    Each space-separated token maps to one of `dim` buckets; mean pooling of
+    those one-hot vectors over the tokens is the L1-normalised bucket count,
+    so MLlib's `HashingTF` and `Normalizer` compute it natively.  No tokens
+    gives the zero vector.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+
+    stages = Pipeline(stages=[
+        RegexTokenizer(inputCol=text_col, outputCol="_enc_tokens", pattern=" ",
+                       toLowercase=False),
+        HashingTF(inputCol="_enc_tokens", outputCol="_enc_counts", numFeatures=dim),
+        Normalizer(inputCol="_enc_counts", outputCol=out_col, p=1.0),
+    ])
+    prepared = df.withColumn("_enc_text", F.coalesce(F.col(text_col), F.lit("")))
+    stages.getStages()[0].setInputCol("_enc_text")
+    encoded = stages.fit(prepared).transform(prepared)
+    return encoded.drop("_enc_text", "_enc_tokens", "_enc_counts")
 
 
 # --- ONNX models -----------------------------------------------------------

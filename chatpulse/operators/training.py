@@ -176,19 +176,36 @@ def combine_reports(*reports: DataFrame) -> DataFrame:
     return out
 
 
-def fit_vector_head(train: DataFrame, features_col: str, label_col: str,
-                    max_iter: int = 100, reg_param: float = 0.01) -> PipelineModel:
-    """A multinomial logistic-regression head over an array<float> feature column."""
+def _as_vector(df: DataFrame, features_col: str) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
+    from pyspark.sql.types import ArrayType
+
+    if isinstance(df.schema[features_col].dataType, ArrayType):
+        return df.withColumn("_features", array_to_vector(F.col(features_col)))
+    return df.withColumn("_features", F.col(features_col))
+
+
+def fit_vector_head(train: DataFrame, features_col: str, label_col: str,
+                    model: str = "naive_bayes", max_iter: int = 50,
+                    reg_param: float = 0.01) -> PipelineModel:
+    """A classifier head over a vector (or array) feature column.
 
-    rows = train.where(F.col(label_col).isNotNull()).withColumn(
-        "_features", array_to_vector(F.col(features_col)))
+    "naive_bayes" (multinomial, one pass; features must be non-negative, as
+    pooled counts are) or "logreg" (multinomial logistic regression).
+    """
+    rows = _as_vector(train.where(F.col(label_col).isNotNull()), features_col)
+    common = dict(featuresCol="_features", labelCol="_label_idx", predictionCol="_pred_idx",
+                  probabilityCol="_probability", rawPredictionCol="_logits")
+    if model == "naive_bayes":
+        head = NaiveBayes(modelType="multinomial", **common)
+    elif model == "logreg":
+        head = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param,
+                                  **common)
+    else:
+        raise ValueError(f"unknown head {model!r}")
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc"),
-        LogisticRegression(featuresCol="_features", labelCol="_label_idx",
-                           family="multinomial", maxIter=max_iter, regParam=reg_param,
-                           predictionCol="_pred_idx", probabilityCol="_probability",
-                           rawPredictionCol="_logits"),
+        head,
     ])
     return pipeline.fit(rows)
 
@@ -196,10 +213,8 @@ def fit_vector_head(train: DataFrame, features_col: str, label_col: str,
 def apply_vector_head(model: PipelineModel, df: DataFrame, features_col: str,
                       prediction_col: str) -> DataFrame:
     """Label, its probability and the logits from a fitted vector head."""
-    from pyspark.ml.functions import array_to_vector
-
     lr = model.stages[-1]
-    scored = lr.transform(df.withColumn("_features", array_to_vector(F.col(features_col))))
+    scored = lr.transform(_as_vector(df, features_col))
     names = IndexToString(inputCol="_pred_idx", outputCol=prediction_col,
                           labels=list(model.stages[0].labels))
     out = names.transform(scored).withColumn(

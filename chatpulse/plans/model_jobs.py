@@ -116,12 +116,11 @@ def _cleaned_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_classify_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    """Toxicity and emotion for every history message: hashed-token encoder,
-    mean pooling, and logistic-regression heads fitted on the labelled corpus."""
-    vec = inference.hashed_sentence_vector(F.col("text"), dim=64)
-    train = _labelled_corpus(spark, base).withColumn("embedding", vec).persist()
-    history = _cleaned_history(spark, base).withColumn("embedding", vec)
-    out = history
+    """Toxicity and emotion for every history message: a hashed-token encoder
+    with mean pooling, and logistic-regression heads fitted on the labelled
+    corpus.  The training vectors are cached by the optimiser's first pass."""
+    train = inference.hashed_mean_encoder(_labelled_corpus(spark, base), "text", "embedding")
+    out = inference.hashed_mean_encoder(_cleaned_history(spark, base), "text", "embedding")
     for column in ("toxicity", "emotion"):
         head = training.fit_vector_head(train, "embedding", column)
         out = training.apply_vector_head(head, out, "embedding", column)
