@@ -5,9 +5,10 @@ ONNX runtime), always in Arrow-batched iterator pandas UDFs: the model or
 tokenizer is loaded once per Python worker and reused across batches.  Model
 files are shipped with `SparkContext.addFile`, so executors read a local copy.
 
-The hashed-token encoder is native: each token maps to a fixed pseudo-random
-vector (a hash of the token and the dimension), pooled by the attention-mask
-mean.  It stands in for a learned encoder when none is supplied.
+The hashed-token encoder is native: each token maps to a hashed one-hot
+vector, and mean pooling of those vectors is computed by MLlib's feature
+hashing and L1 normalisation.  It stands in for a learned encoder when none
+is supplied.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from chatpulse.functions.model_math import masked_mean
 from chatpulse.functions.text import TAGS
 
 TOKENS_SCHEMA = "input_ids array<bigint>, attention_mask array<bigint>"
