@@ -61,6 +61,33 @@ def threshold_alerts(signals: DataFrame, thresholds: Mapping[str, float] | None
     return signals.select(*keys, F.inline(F.array(*rows)))
 
 
+def topic_threshold_alerts(signals: DataFrame, topic_thresholds: DataFrame,
+                           defaults: Mapping[str, float] | None = None,
+                           max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Like `threshold_alerts`, with per-topic thresholds from a table
+    `(topic, signal, threshold)`; topics or signals missing from it use the
+    defaults.
+
+    The threshold table has at most six rows per topic.  It is broadcast
+    when its row count is within `max_broadcast_rows`; beyond that the join
+    is left to the planner (sort-merge on topic and signal).
+    """
+    base = threshold_alerts(signals, defaults)
+    table = topic_thresholds.select("topic", "signal",
+                                    F.col("threshold").cast("double").alias("_th"))
+    small = table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    joined = base.join(F.broadcast(table) if small else table, ["topic", "signal"], "left")
+    threshold = F.coalesce(F.col("_th"), F.col("threshold"))
+    alert = F.col("value") > threshold
+    status = F.lit(None).cast("string")
+    for name in reversed(SIGNAL_NAMES):
+        status = F.when(F.col("signal") == name, status_of(name, alert)).otherwise(status)
+    return joined.select(
+        *[c for c in base.columns if c not in ("threshold", "alert", "status", "good_event")],
+        threshold.alias("threshold"), alert.alias("alert"), status.alias("status"),
+        (alert & F.col("signal").isin(*GOOD_SIGNALS)).alias("good_event"))
+
+
 def topic_alert_summary(alerts: DataFrame) -> DataFrame:
     """Per topic, UTC day and signal: windows, alerting windows, largest value."""
     return alerts.groupBy("topic", utc_day("window_start").alias("day"), "signal").agg(

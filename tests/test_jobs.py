@@ -66,3 +66,20 @@ def test_windowed_signal_laws(spark):
         (F.col("s2_tech_health") > 1) | (F.col("s4_backseat_pressure") > 1)
         | (F.greatest(*[F.col(c) for c in signals.COUNT_COLUMNS]) > F.col("total_messages")))
     assert bad.count() == 0
+
+
+def test_per_topic_thresholds(spark):
+    from chatpulse.operators import alerts
+
+    sig = signal_jobs.run_windowed_signals(spark, data_dir("sf0.01"))
+    table = spark.createDataFrame([("chat_irl", "S1", 0.5), ("chat_irl", "S5", 100.0)],
+                                  "topic string, signal string, threshold double")
+    out = alerts.topic_threshold_alerts(sig, table)
+    base = alerts.threshold_alerts(sig)
+    assert out.count() == base.count()
+    irl = out.where("topic = 'chat_irl' AND signal = 'S1'")
+    assert irl.where("NOT alert").count() == 0 and irl.where("threshold <> 0.5").count() == 0
+    other = out.where("topic <> 'chat_irl'").select(*base.columns)
+    assert sorted(other.collect()) == sorted(base.where("topic <> 'chat_irl'").collect())
+    s2 = out.where("signal = 'S2' AND alert").select("status").distinct().collect()
+    assert [r["status"] for r in s2] == ["Critical"]
