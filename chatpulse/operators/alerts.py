@@ -145,7 +145,7 @@ def recent_signals(signals: DataFrame, n: int = 60) -> DataFrame:
         F.col("s5_toxic_pressure").alias("s5"), F.col("s6_engagement_heat").alias("s6"))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ----------------------------
 
 def _signal_rows_sql(windowed_sql: str) -> str:
     """Long form of windowed signals: one row per window and signal."""

@@ -144,7 +144,7 @@ def dedup_cleaned_text(corpus: DataFrame, text_col: str = "text") -> DataFrame:
              "group_size")
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ----------------------------
 
 READ_LABELED_CORPUS_SQL = """
 SELECT row_no, message, emotion, toxicity, interaction_type FROM labeled_messages

@@ -131,7 +131,7 @@ def prediction_loss(outputs: DataFrame, labels: DataFrame, alpha: float = 0.2,
         F.sum("loss").alias("loss_sum"))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ----------------------------
 
 _SCORED_SQL = """
 WITH k AS (SELECT model, count(*) AS n_classes FROM model_labels GROUP BY model),

@@ -245,7 +245,7 @@ def signal_quantiles(signals: DataFrame, accuracy: int = 10_000) -> DataFrame:
              F.col("_q")[1].alias("p95_load"))
 
 
-# --- Reference SQL (DuckDB) for the exact signal queries ------------------
+# --- The same results as DuckDB SQL, for tests ----------------------------
 
 # Trimmed, lower-cased label, NULL kept.
 _NORM = "lower(regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"

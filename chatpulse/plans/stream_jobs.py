@@ -146,7 +146,7 @@ def run_page_ingest_batch(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_batches(spark, f"{out}/records").select("message_id", "key", "value")
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ----------------------------
 
 def _stream_sql():
     from chatpulse.operators.signals import (

@@ -54,7 +54,7 @@ def page_records(pages: DataFrame) -> DataFrame:
         .select("message_id", "key", "value")
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ----------------------------
 
 def _item(path: str) -> str:
     return f"json_extract(body, '$.items[' || i || ']{path}')"

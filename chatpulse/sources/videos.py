@@ -114,7 +114,7 @@ def link_chat_status(links: DataFrame, responses: DataFrame) -> DataFrame:
         "live_chat_id")
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ----------------------------
 
 ACTIVE_CHATS_SQL = """
 WITH g AS (

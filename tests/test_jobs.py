@@ -1,4 +1,4 @@
-"""Jobs whose contracts state laws rather than exact rows."""
+"""Jobs specified by laws (bounds, tolerances, orderings) rather than exact rows."""
 
 from __future__ import annotations
 
