@@ -1,6 +1,6 @@
 """Text-normalisation lexicons, read from a table of entries.
 
-A lexicon is a small, fixed reference table (`lexicon, priority, term,
+A lexicon is a small, fixed lookup table (`lexicon, priority, term,
 replacement`).  It is collected once on the driver and inlined into the
 cleaning expressions as a literal, which is how a broadcast of a tiny
 dimension looks inside a projection.  The size is checked before collecting:
