@@ -93,3 +93,19 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     tables.write_batch(df, path, 7)
     tables.write_batch(df.limit(1), path, 8)
     assert tables.read_batches(spark, path).count() == 3
+
+
+def test_compacted_history_equals_resolved(spark, tmp_path):
+    first = spark.createDataFrame(
+        [("a", "2026-03-01 00:00:00", 1), ("a", "2026-03-01 00:01:00", 2)],
+        "topic string, window_start string, total_messages int") \
+        .withColumn("window_start", F.to_timestamp("window_start"))
+    later = first.where("total_messages = 2").withColumn("total_messages", F.lit(5))
+    log = str(tmp_path / "log")
+    tables.write_signal_history(first, log, 0)
+    tables.write_signal_history(later, log, 1)
+    compact = tables.compact_signal_history(spark, log, str(tmp_path / "compact"))
+    assert _rows(compact.select("topic", "window_start", "total_messages")) == _rows(
+        tables.read_signal_history(spark, log).select("topic", "window_start",
+                                                      "total_messages"))
+    assert sorted(r["total_messages"] for r in compact.collect()) == [1, 5]
