@@ -46,12 +46,6 @@ def utc_iso(ts: str | Column) -> Column:
                            (sod % 60).cast("int"), micros.cast("int"))
 
 
-def epoch_bucket(ts: str | Column, seconds: int) -> Column:
-    """Start of the epoch-aligned bucket of `seconds` that holds `ts`."""
-    step = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(col_of(ts)) / F.lit(step)) * F.lit(step))
-
-
 def half_up(c: Column, digits: int = 4) -> Column:
     """Round half away from zero on the decimal value, as `round` does."""
     return F.round(c, digits)

@@ -111,3 +111,16 @@ def test_merged_passes_equal_rule_by_rule(spark, texts):
     sl = apply_rules_guarded(df, "m", text.slang_passes(LEXICONS.slang))
     sl_ref = df.select("i", text.tag_slang(F.col("m"), LEXICONS.slang).alias("m"))
     assert sorted(sl.collect()) == sorted(sl_ref.collect())
+
+
+def test_column_chain_equals_stage_projections(spark):
+    from chatpulse.operators.cleaning import clean_text, with_optional_stages
+
+    values = [v for v, _ in CLEAN_CASES] + ["😀😀😀 a.b, c!! @x"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, message string")
+    stages = with_optional_stages(emoji=True, noise=True)
+    by_column = df.select("i", clean_text(F.col("message"), LEXICONS, stages).alias("text"))
+    by_stage = clean_messages(df, LEXICONS, stages=stages).select("i", "text")
+    assert sorted(by_column.collect()) == sorted(by_stage.collect())
+    # Mention removed, emoji run collapsed, '.' and ',' blanked, 'b' mapped.
+    assert by_stage.orderBy(F.desc("i")).first()["text"] == "😀 a bạn c!!"
