@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions import text
 from chatpulse.functions.lexicons import Lexicons, load_lexicons
 from chatpulse.operators import augment, cleaning, corpus
+from chatpulse.operators.partitioning import spread_rows
 from chatpulse.session import run_folder
 from chatpulse.sources.corpus import read_labeled_corpus
 from chatpulse.sources.tables import read_table, table_path
@@ -84,7 +85,7 @@ def run_clean_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_dedup_cleaned_text(spark: SparkSession, base: str) -> DataFrame:
-    cleaned = cleaning.clean_messages(labeled(spark, base), lexicons(spark, base))
+    cleaned = cleaning.clean_messages(spread_rows(labeled(spark, base)), lexicons(spark, base))
     return corpus.dedup_cleaned_text(cleaned.drop("message"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.columns import normalize_label
 from chatpulse.functions.model_math import masked_mean
 from chatpulse.operators import cleaning, evaluation, inference, training
+from chatpulse.operators.partitioning import spread_rows
 from chatpulse.plans.corpus_jobs import (cleaned_training_corpus, distinct_rows, lexicons,
                                          run_clean_messages)
 from chatpulse.schemas import LABEL_COLUMNS
@@ -112,7 +113,7 @@ def _labelled_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 def _cleaned_history(spark: SparkSession, base: str) -> DataFrame:
     history = read_table(spark, base, "chat_history").select("id", "topic", "message")
-    return cleaning.clean_messages(history, lexicons(spark, base))
+    return cleaning.clean_messages(spread_rows(history), lexicons(spark, base))
 
 
 def run_classify_embeddings(spark: SparkSession, base: str) -> DataFrame:

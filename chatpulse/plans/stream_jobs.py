@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.operators import scoring, signals
+from chatpulse.operators.partitioning import spread_rows
 from chatpulse.plans.corpus_jobs import lexicons
 from chatpulse.session import run_folder
 from chatpulse.sinks import tables
@@ -73,7 +74,7 @@ def enrich_chat_rows(spark: SparkSession, base: str):
     scorers = scoring.rule_scorers()
 
     def enrich(chat: DataFrame) -> DataFrame:
-        labelled = scoring.enrich_messages(chat, scorers, "message", preprocess)
+        labelled = scoring.enrich_messages(spread_rows(chat), scorers, "message", preprocess)
         return labelled.select(
             "id", "video_id", "author", "message", F.col("event_time").alias("timestamp"),
             "platform", "emotion", "toxicity", "interaction_type", "topic",
@@ -99,7 +100,7 @@ def run_live_signal_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_enrich_messages(spark: SparkSession, base: str) -> DataFrame:
-    chat = wire.accepted_chat(read_table(spark, base, "chat_wire"))
+    chat = spread_rows(wire.accepted_chat(read_table(spark, base, "chat_wire")))
     labelled = scoring.enrich_messages(chat, scoring.rule_scorers(), "message",
                                        scoring.cleaning_preprocess(lexicons(spark, base)))
     return labelled.select("topic", "partition", "offset", "id", "video_id", "message",
