@@ -83,3 +83,21 @@ def test_per_topic_thresholds(spark):
     assert sorted(other.collect()) == sorted(base.where("topic <> 'chat_irl'").collect())
     s2 = out.where("signal = 'S2' AND alert").select("status").distinct().collect()
     assert [r["status"] for r in s2] == ["Critical"]
+
+
+def test_signals_ignore_input_partitioning(spark):
+    history = read_table(spark, data_dir("odd"), "chat_history")
+    for job in (signals.windowed_signals, signals.hourly_signals, signals.signal_trends,
+                signals.late_message_audit):
+        a = job(history).collect()
+        b = job(history.repartition(7, "topic")).collect()
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b)), job.__name__
+
+
+def test_trend_totals_are_sums(spark):
+    trends = signals.signal_trends(read_table(spark, data_dir("sf0.01"), "chat_history"))
+    counts = ["total_messages", *signals.COUNT_COLUMNS]
+    per_topic = trends.where("topic IS NOT NULL").groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in counts])
+    totals = trends.where("topic IS NULL").select("day", *counts)
+    assert sorted(map(tuple, per_topic.collect())) == sorted(map(tuple, totals.collect()))
