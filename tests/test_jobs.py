@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -89,9 +90,9 @@ def test_signals_ignore_input_partitioning(spark):
     history = read_table(spark, data_dir("odd"), "chat_history")
     for job in (signals.windowed_signals, signals.hourly_signals, signals.signal_trends,
                 signals.late_message_audit):
-        a = job(history).collect()
-        b = job(history.repartition(7, "topic")).collect()
-        assert sorted(map(tuple, a)) == sorted(map(tuple, b)), job.__name__
+        a = Counter(map(tuple, job(history).collect()))
+        b = Counter(map(tuple, job(history.repartition(7, "topic")).collect()))
+        assert a == b, job.__name__
 
 
 def test_trend_totals_are_sums(spark):
@@ -100,4 +101,4 @@ def test_trend_totals_are_sums(spark):
     per_topic = trends.where("topic IS NOT NULL").groupBy("day").agg(
         *[F.sum(c).alias(c) for c in counts])
     totals = trends.where("topic IS NULL").select("day", *counts)
-    assert sorted(map(tuple, per_topic.collect())) == sorted(map(tuple, totals.collect()))
+    assert Counter(map(tuple, per_topic.collect())) == Counter(map(tuple, totals.collect()))
