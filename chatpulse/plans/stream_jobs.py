@@ -37,7 +37,8 @@ def run_read_chat_stream(spark: SparkSession, base: str,
 
 def run_chat_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "chat_ingest_stream")
-    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet")
+    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet",
+                               dedup_positions=False)
     jobs.run_until_done(jobs.start_chat_ingest(records, f"{out}/chat", f"{out}/rejects",
                                                f"{out}/checkpoint"))
     return tables.read_batches(spark, f"{out}/chat").select(*jobs.CHAT_TABLE_COLUMNS)
@@ -88,7 +89,8 @@ def run_live_signal_stream(spark: SparkSession, base: str) -> DataFrame:
     per-topic minute signals, latest snapshot and signal history (second
     stream).  Models run once per message, at ingest."""
     out = run_folder(spark, "live_signal_stream")
-    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet")
+    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet",
+                               dedup_positions=False)
     ingest = jobs.start_chat_ingest(records, f"{out}/history", f"{out}/rejects",
                                     f"{out}/checkpoint-ingest",
                                     enrich=enrich_chat_rows(spark, base))
