@@ -115,14 +115,17 @@ def aggregate_signals(flagged: DataFrame, keys: Sequence[str | Column],
 
 
 def window_counts(history: DataFrame, seconds: int = 60, keys: Sequence[str] = ("topic",),
-                  spec: SignalSpec = CHAT_SPEC, time_col: str = "timestamp") -> DataFrame:
+                  spec: SignalSpec = CHAT_SPEC, time_col: str = "timestamp",
+                  slide_seconds: int | None = None) -> DataFrame:
     """Message and predicate counts per key and epoch-aligned window.
 
-    Counts are additive, so partial counts of separate batches sum to the
-    counts of their union (see `signals_from_counts`).
+    Windows are tumbling, or sliding every `slide_seconds` (a message then
+    counts in every window that covers it).  Counts are additive, so partial
+    counts of separate batches sum to the counts of their union.
     """
     flagged = with_flags(history.where(F.col(time_col).isNotNull()), spec)
-    w = F.window(time_col, f"{seconds} seconds").alias("window")
+    slide = f"{slide_seconds} seconds" if slide_seconds else None
+    w = F.window(time_col, f"{seconds} seconds", slide).alias("window")
     out = flagged.groupBy(*keys, w).agg(*count_aggregates())
     return out.select(*keys, F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "total_messages",
@@ -135,13 +138,15 @@ def signals_from_counts(counts: DataFrame, seconds: int = 60) -> DataFrame:
 
 
 def windowed_signals(history: DataFrame, seconds: int = 60, keys: Sequence[str] = ("topic",),
-                     spec: SignalSpec = CHAT_SPEC, time_col: str = "timestamp") -> DataFrame:
-    """Signals per key and epoch-aligned tumbling event-time window.
+                     spec: SignalSpec = CHAT_SPEC, time_col: str = "timestamp",
+                     slide_seconds: int | None = None) -> DataFrame:
+    """Signals per key and epoch-aligned event-time window (tumbling, or
+    sliding every `slide_seconds`).
 
     Works unchanged on a stream: the window is Spark's `window()`, so a
     watermark on `time_col` lets the state store drop closed windows.
     """
-    counts = window_counts(history, seconds, keys, spec, time_col)
+    counts = window_counts(history, seconds, keys, spec, time_col, slide_seconds)
     return signals_from_counts(counts, seconds).select(
         *keys, "window_start", "window_end", "total_messages", *COUNT_COLUMNS, *SIGNAL_COLUMNS)
 
@@ -199,23 +204,31 @@ def signals_per_second(history: DataFrame, seconds: int = 60) -> DataFrame:
                       *SIGNAL_COLUMNS)
 
 
-def signal_trends(history: DataFrame, spec: SignalSpec = CHAT_SPEC) -> DataFrame:
-    """Daily trends per topic plus an all-topics row (topic NULL) per day.
+def signal_trends(history: DataFrame, spec: SignalSpec = CHAT_SPEC,
+                  grain: str = "day") -> DataFrame:
+    """Trends per topic and UTC day (or hour, with `grain="hour"`), plus an
+    all-topics row (topic NULL) per period.
 
-    Ratios come from summed counts, never from averaged window ratios.
+    Ratios come from summed counts, never from averaged window ratios.  The
+    period column is `day` (a date) or `hour` (the hour's start).
     """
+    if grain not in ("day", "hour"):
+        raise ValueError(f"unknown grain {grain!r}")
+    minutes = 1440 if grain == "day" else 60
+    period = (utc_day("timestamp") if grain == "day"
+              else F.window("timestamp", "3600 seconds").start)
     unique = first_copy_per_id(history.where(F.col("timestamp").isNotNull()))
-    flagged = with_flags(unique, spec).withColumn("day", utc_day("timestamp"))
-    counts = (flagged.rollup("day", "topic").agg(*count_aggregates())
-              .where(F.col("day").isNotNull()))
+    flagged = with_flags(unique, spec).withColumn(grain, period)
+    counts = (flagged.rollup(grain, "topic").agg(*count_aggregates())
+              .where(F.col(grain).isNotNull()))
     n = F.col("total_messages")
     return counts.select(
-        "day", "topic", "total_messages", *COUNT_COLUMNS,
-        half_up(n / 1440).alias("messages_per_minute"),
+        grain, "topic", "total_messages", *COUNT_COLUMNS,
+        half_up(n / minutes).alias("messages_per_minute"),
         half_up(F.col("technical") / n).alias("tech_share"),
         half_up(F.col("feedback") / n).alias("feedback_share"),
-        half_up(F.col("toxic") / 1440).alias("toxic_per_minute"),
-        half_up(F.col("engaged") / 1440).alias("engaged_per_minute"))
+        half_up(F.col("toxic") / minutes).alias("toxic_per_minute"),
+        half_up(F.col("engaged") / minutes).alias("engaged_per_minute"))
 
 
 def late_message_audit(history: DataFrame, late_seconds: int = 600) -> DataFrame:

@@ -102,3 +102,17 @@ def test_trend_totals_are_sums(spark):
         *[F.sum(c).alias(c) for c in counts])
     totals = trends.where("topic IS NULL").select("day", *counts)
     assert Counter(map(tuple, per_topic.collect())) == Counter(map(tuple, totals.collect()))
+
+
+def test_sliding_windows_and_hourly_trends(spark):
+    history = read_table(spark, data_dir("sf0.01"), "chat_history")
+    tumbling = signals.windowed_signals(history, seconds=300)
+    sliding = signals.windowed_signals(history, seconds=300, slide_seconds=60)
+    n = history.where("timestamp IS NOT NULL").count()
+    assert tumbling.agg(F.sum("total_messages")).first()[0] == n
+    assert sliding.agg(F.sum("total_messages")).first()[0] == 5 * n
+    hourly = signals.signal_trends(history, grain="hour")
+    daily = signals.signal_trends(history)
+    total = lambda df: df.where("topic IS NULL").agg(F.sum("total_messages")).first()[0]
+    assert total(hourly) == total(daily)
+    assert hourly.where("topic IS NULL AND hour IS NULL").count() == 0
