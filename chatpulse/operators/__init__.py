@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: signals, alerts, cleaning, corpora, scoring, training."""

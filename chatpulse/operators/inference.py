@@ -147,8 +147,11 @@ class OnnxModel:
     batch_size: int = 256
 
     def _run(self, session, wanted: str, chunk: pd.DataFrame) -> list:
+        # Feed only the inputs the model declares (an exported model may take
+        # ids without a mask, for example).
+        declared = {i.name for i in session.get_inputs()}
         feeds = {name: np.stack([np.asarray(v, dtype=self.dtype) for v in chunk[col]])
-                 for name, col in zip(self.inputs, chunk.columns)}
+                 for name, col in zip(self.inputs, chunk.columns) if name in declared}
         return list(_as_matrix(session.run([wanted], feeds)[0], None))
 
     def scores(self, *cols: Column) -> Column:

@@ -1,0 +1 @@
+"""One function per job: (spark, folder of tables) -> DataFrame."""

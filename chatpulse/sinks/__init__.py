@@ -1,0 +1 @@
+"""Idempotent table sinks and writers to brokers and key-value stores."""

@@ -1,0 +1 @@
+"""Structured Streaming sources, exact redelivery dedup and streaming jobs."""
