@@ -116,3 +116,23 @@ def test_sliding_windows_and_hourly_trends(spark):
     total = lambda df: df.where("topic IS NULL").agg(F.sum("total_messages")).first()[0]
     assert total(hourly) == total(daily)
     assert hourly.where("topic IS NULL AND hour IS NULL").count() == 0
+
+
+def test_results_ignore_session_time_zone(spark):
+    history = read_table(spark, data_dir("odd"), "chat_history")
+
+    def snapshot():
+        audit = signals.late_message_audit(history).select(
+            "topic", F.col("day").cast("string"), "total", "late")
+        windows = signals.windowed_signals(history).select(
+            "topic", F.unix_micros("window_start"), "total_messages")
+        return Counter(map(tuple, audit.collect())), Counter(map(tuple, windows.collect()))
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
