@@ -175,7 +175,8 @@ def first_copy_per_id(df: DataFrame, id_col: str = "id",
 
 def hourly_signals(history: DataFrame, spec: SignalSpec = CHAT_SPEC) -> DataFrame:
     """Signals per topic, video and UTC hour, each redelivered message counted once."""
-    unique = first_copy_per_id(history.where(F.col("timestamp").isNotNull()))
+    # Copies collapse first; a message whose first copy lacks a time is skipped.
+    unique = first_copy_per_id(history).where(F.col("timestamp").isNotNull())
     flagged = with_flags(unique, spec)
     w = F.window("timestamp", "3600 seconds").alias("window")
     out = aggregate_signals(flagged, ["topic", "video_id", w], 60.0 / 3600)
@@ -217,7 +218,7 @@ def signal_trends(history: DataFrame, spec: SignalSpec = CHAT_SPEC,
     minutes = 1440 if grain == "day" else 60
     period = (utc_day("timestamp") if grain == "day"
               else F.window("timestamp", "3600 seconds").start)
-    unique = first_copy_per_id(history.where(F.col("timestamp").isNotNull()))
+    unique = first_copy_per_id(history).where(F.col("timestamp").isNotNull())
     flagged = with_flags(unique, spec).withColumn(grain, period)
     counts = (flagged.rollup(grain, "topic").agg(*count_aggregates())
               .where(F.col(grain).isNotNull()))
@@ -245,6 +246,28 @@ def late_message_audit(history: DataFrame, late_seconds: int = 600) -> DataFrame
              "max_delay_seconds")
 
 
+def toxic_author_audit(history: DataFrame, top: int = 10,
+                       spec: SignalSpec = CHAT_SPEC) -> DataFrame:
+    """Per topic and UTC day, the `top` authors by toxic messages (ties share a
+    rank, so a group may list more), with their message and toxic counts.
+
+    Redelivered copies count once; messages without an author are skipped.
+    The rank filter runs as a window group limit before the shuffle, so a
+    busy topic sends at most `top` ranked rows per day from each task.
+    """
+    unique = first_copy_per_id(history).where(F.col("timestamp").isNotNull()
+                                              & F.col("author").isNotNull())
+    per_author = with_flags(unique, spec).groupBy(
+        "topic", utc_day("timestamp").alias("day"), "author").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("is_toxic").alias("toxic"))
+    ranked = per_author.where(F.col("toxic") > 0).withColumn(
+        "rank", F.rank().over(Window.partitionBy("topic", "day").orderBy(F.desc("toxic"))))
+    return ranked.where(F.col("rank") <= top).select(
+        "topic", "day", "author", "messages", "toxic",
+        half_up(F.col("toxic") / F.col("messages")).alias("toxic_share"),
+        F.col("rank").cast("int").alias("rank"))
+
+
 def signal_quantiles(signals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per topic and UTC day: window count, approximate median and p95 of S1.
 
@@ -384,3 +407,33 @@ SELECT topic, day, count(*) AS total, count(*) FILTER (WHERE delay > 600) AS lat
        max(delay) AS max_delay_seconds
 FROM d GROUP BY topic, day
 """
+
+TOXIC_AUTHOR_AUDIT_SQL = f"""
+WITH u AS ({_DEDUP_HISTORY_SQL}), f AS (
+  SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day, author, {_flags_sql()}
+  FROM u WHERE "timestamp" IS NOT NULL AND author IS NOT NULL
+), a AS (
+  SELECT topic, day, author, count(*) AS messages, count(*) FILTER (WHERE is_toxic) AS toxic
+  FROM f GROUP BY ALL
+), r AS (
+  SELECT *, rank() OVER (PARTITION BY topic, day ORDER BY toxic DESC) AS rank
+  FROM a WHERE toxic > 0
+)
+SELECT topic, day, author, messages, toxic, {_half_up_sql('toxic', 'messages')} AS toxic_share,
+       CAST(rank AS INTEGER) AS rank
+FROM r WHERE rank <= 10
+"""
+
+SLIDING_SIGNALS_SQL = f"""
+WITH f AS (
+  SELECT topic, epoch_us("timestamp") AS us, {_flags_sql()}
+  FROM chat_history WHERE "timestamp" IS NOT NULL
+), w AS (
+  SELECT topic, make_timestamp((us // 60000000 - k) * 60000000) AS window_start,
+         is_technical, is_request, is_feedback, is_toxic, is_engaged
+  FROM f, range(5) t(k)
+), c AS (SELECT topic, window_start, {_COUNTS_SQL} FROM w GROUP BY topic, window_start)
+SELECT topic, window_start, window_start + INTERVAL 300 SECOND AS window_end, total_messages,
+       technical, requests, feedback, toxic, engaged, {_signals_sql(300)}
+FROM c
+"""

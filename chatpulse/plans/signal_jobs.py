@@ -45,6 +45,15 @@ def run_signal_trends(spark: SparkSession, base: str) -> DataFrame:
     return signals.signal_trends(history(spark, base))
 
 
+def run_sliding_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Signals over 5-minute windows sliding every minute (smoother trends)."""
+    return signals.windowed_signals(history(spark, base), seconds=300, slide_seconds=60)
+
+
+def run_toxic_author_audit(spark: SparkSession, base: str) -> DataFrame:
+    return signals.toxic_author_audit(history(spark, base), top=10)
+
+
 def run_late_message_audit(spark: SparkSession, base: str) -> DataFrame:
     return signals.late_message_audit(history(spark, base), late_seconds=600)
 
