@@ -88,9 +88,10 @@ def topic_threshold_alerts(signals: DataFrame, topic_thresholds: DataFrame,
         (alert & F.col("signal").isin(*GOOD_SIGNALS)).alias("good_event"))
 
 
-def topic_alert_summary(alerts: DataFrame) -> DataFrame:
-    """Per topic, UTC day and signal: windows, alerting windows, largest value."""
-    return alerts.groupBy("topic", utc_day("window_start").alias("day"), "signal").agg(
+def topic_alert_summary(alerts: DataFrame, keys: tuple[str, ...] = ("topic",)) -> DataFrame:
+    """Per key (topic, or topic and video), UTC day and signal: windows,
+    alerting windows and the largest value."""
+    return alerts.groupBy(*keys, utc_day("window_start").alias("day"), "signal").agg(
         F.count(F.lit(1)).alias("windows"),
         F.count_if("alert").alias("alerts"),
         F.max("value").alias("max_value"))
@@ -167,6 +168,16 @@ def _sql_defs():
     from chatpulse.operators.signals import WINDOWED_SIGNALS_SQL
 
     threshold = _signal_rows_sql(WINDOWED_SIGNALS_SQL)
+    per_video_windows = WINDOWED_SIGNALS_SQL.replace("SELECT topic, ", "SELECT topic, video_id, ") \
+        .replace("GROUP BY topic, window_start", "GROUP BY topic, video_id, window_start")
+    video_rows = _signal_rows_sql(per_video_windows).replace(
+        "SELECT topic, window_start,", "SELECT topic, video_id, window_start,")
+    video_summary = f"""
+WITH a AS ({video_rows})
+SELECT topic, video_id, CAST(timezone('UTC', window_start) AS DATE) AS day, signal,
+       count(*) AS windows, count(*) FILTER (WHERE alert) AS alerts, max(value) AS max_value
+FROM a GROUP BY ALL
+"""
     summary = f"""
 WITH a AS ({threshold})
 SELECT topic, CAST(timezone('UTC', window_start) AS DATE) AS day, signal,
@@ -198,8 +209,8 @@ SELECT topic, signal, kind, min(window_start) AS start, max(window_end) AS "end"
        AS peak_start
 FROM runs GROUP BY topic, signal, kind, run
 """
-    return threshold, summary, recent, episodes
+    return threshold, summary, recent, episodes, video_summary
 
 
-THRESHOLD_ALERTS_SQL, TOPIC_ALERT_SUMMARY_SQL, RECENT_SIGNALS_SQL, ALERT_EPISODES_SQL = \
-    _sql_defs()
+(THRESHOLD_ALERTS_SQL, TOPIC_ALERT_SUMMARY_SQL, RECENT_SIGNALS_SQL, ALERT_EPISODES_SQL,
+ VIDEO_ALERT_SUMMARY_SQL) = _sql_defs()

@@ -70,6 +70,14 @@ def run_topic_alert_summary(spark: SparkSession, base: str) -> DataFrame:
     return alerts.topic_alert_summary(run_threshold_alerts(spark, base))
 
 
+def run_per_video_alert_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Alert counts per topic, video, UTC day and signal over one-minute windows."""
+    keys = ("topic", "video_id")
+    per_video = signals.windowed_signals(history(spark, base), seconds=60, keys=keys)
+    return alerts.topic_alert_summary(
+        alerts.threshold_alerts(per_video, keys=(*keys, "window_start")), keys=keys)
+
+
 def run_alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     return alerts.alert_episodes(run_windowed_signals(spark, base))
 
