@@ -126,6 +126,18 @@ def run_write_signal_history(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_signal_history(spark, f"{out}/signals")
 
 
+def run_signal_history_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Minute signals written as a batch and replayed, then compacted to one
+    row per (topic, window) in a day-partitioned table."""
+    out = run_folder(spark, "signal_history_compaction")
+    computed = signals.windowed_signals(read_table(spark, base, "chat_history"), seconds=60) \
+        .drop(*signals.COUNT_COLUMNS)
+    tables.write_signal_history(computed, f"{out}/log", batch_id=0)
+    tables.write_signal_history(computed, f"{out}/log", batch_id=0)
+    return tables.compact_signal_history(spark, f"{out}/log", f"{out}/compact").select(
+        "topic", "window_start", "window_end", "total_messages", *signals.SIGNAL_COLUMNS)
+
+
 def run_write_latest(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "write_latest")
     computed = signals.windowed_signals(read_table(spark, base, "chat_history"), seconds=60)
