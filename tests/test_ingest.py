@@ -90,3 +90,18 @@ def test_publish_snapshots_from_executors(spark, tmp_path):
     broker.publish_snapshots(snaps.repartition(2), MadeUpStore)
     assert sorted(log.read_text(encoding="utf-8").splitlines()) == [
         "live_signals_a={}", "live_signals_b={}"]
+
+
+def test_landed_records_decode_back(spark, tmp_path):
+    records = read_table(spark, data_dir("sf0.01"), "chat_wire")
+    decoded = wire.decode_chat(records).where("NOT malformed")
+    encoded = wire.encode_chat(decoded)
+    folder = str(tmp_path / "landing")
+    broker.write_records(encoded, folder, kind="files")
+    landed = spark.read.parquet(folder)
+    assert landed.columns == ["key", "value"] and landed.count() == decoded.count()
+    values = landed.select(F.from_json(F.col("value").cast("string"),
+                                       "message_id string, message string").alias("m"))
+    got = sorted(values.select("m.message_id", "m.message").collect(), key=str)
+    want = sorted(decoded.select("id", "message").collect(), key=str)
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]

@@ -136,3 +136,15 @@ def test_results_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_custom_thresholds_are_strict(spark):
+    from chatpulse.operators import alerts
+
+    sig = signal_jobs.run_windowed_signals(spark, data_dir("sf0.01"))
+    out = alerts.threshold_alerts(sig, {"S1": 2.0})
+    s1 = out.where("signal = 'S1'")
+    assert s1.where("alert <> (value > 2.0)").count() == 0
+    assert s1.where("value = 2.0 AND alert").count() == 0
+    assert s1.where("threshold <> 2.0").count() == 0
+    assert out.where("signal = 'S2' AND threshold <> 0.1").count() == 0
