@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from collections import Counter
 
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -109,3 +110,14 @@ def test_compacted_history_equals_resolved(spark, tmp_path):
         tables.read_signal_history(spark, log).select("topic", "window_start",
                                                       "total_messages"))
     assert sorted(r["total_messages"] for r in compact.collect()) == [1, 5]
+
+
+def test_dedup_stream_across_batches(spark, tmp_path):
+    history = read_table(spark, data_dir("odd"), "chat_history")
+    landing = _land(history, "ingested_at", tmp_path / "landing", parts=3)
+    out = str(tmp_path / "dedup")
+    stream = history_stream(spark, landing, max_files_per_trigger=1)
+    jobs.run_until_done(jobs.start_dedup_stream(stream, out, str(tmp_path / "ck")))
+    want = signals.first_copy_per_id(history)
+    got = spark.read.parquet(out).select(*want.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
