@@ -35,21 +35,25 @@ def _multipliers(count: int) -> list[int]:
     return [(0x9E3779B97F4A7C15 * (i + 1) >> 16) % (1 << 31) | 1 for i in range(count)]
 
 
+def shingles_of(line: Column) -> Column:
+    """Character shingles of a line.
+
+    One starts at each word, and one at each character after SHINGLE characters
+    without white space, so every visible character lies in a shingle, also in
+    scripts that don't separate words.
+    """
+    return F.regexp_extract_all(line, F.lit(
+        rf"(?s)(?:(?<!\S)|(?<=\S{{{SHINGLE}}}))(?=(\S.{{0,{SHINGLE - 1}}}))"), 1)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """Each distinct line by its digests, with its first document and band keys.
 
-    Copies of a line are merged before the shuffle. A line shorter than a
-    shingle is one shingle.
+    Copies of a line are merged before the shuffle.
     """
-    wide = 4  # bytes of a code point
     shingles = (_lines(docs)
-                .select("doc_id", "d1", "d2", F.encode("line", "UTF-32").alias("units"))
-                .select("*", F.explode(F.expr(
-                    f"sequence(0, greatest(octet_length(units) div {wide} - {SHINGLE}, 0L))"))
-                    .alias("start"))
-                .select("doc_id", "d1", "d2", F.expr(
-                    f"xxhash64(substring(units, int({wide} * start + 1), {wide * SHINGLE})) & {WORD}L")
-                    .alias("hash")))
+                .select("doc_id", "d1", "d2", F.explode(shingles_of(F.col("line"))).alias("shingle"))
+                .withColumn("hash", F.xxhash64("shingle").bitwiseAND(F.lit(WORD))))
     lowest = [F.min(F.expr(f"(hash * {factor}L) & {WORD}L")).alias(f"low{i}")
               for i, factor in enumerate(_multipliers(BANDS * ROWS))]
     bands = F.array(*(F.xxhash64(F.lit(band), *(f"low{band * ROWS + row}" for row in range(ROWS)))
@@ -58,15 +62,6 @@ def signatures(docs: DataFrame) -> DataFrame:
             .select("d1", "d2", "first_doc", bands.alias("bands")))
 
 
-def shingle_set(line: Column) -> Column:
-    """Distinct shingle hashes of a line."""
-    units = F.encode(line, "UTF-32")
-    last = F.greatest(F.octet_length(units) / 4 - SHINGLE, F.lit(0)).cast("int")
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(0), last),
-        lambda start: F.xxhash64(F.substring(units, start * 4 + 1, F.lit(4 * SHINGLE)))))
-
-
 def line_groups(docs: DataFrame) -> DataFrame:
     """Every non-blank line with the line that stays for it.
 
@@ -85,12 +80,11 @@ def line_groups(docs: DataFrame) -> DataFrame:
     texts = materialize(_candidate_texts(docs, classes, members), "line-texts")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("node").alias("a"), F.col("line").alias("one"))
-        right = texts.select(F.col("node").alias("b"), F.col("line").alias("two"))
-        both = pairs.join(left, "a").join(right, "b").select(
-            "a", "b", shingle_set(F.col("one")).alias("one"), shingle_set(F.col("two")).alias("two"))
+        left = texts.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
+        right = texts.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
         common = F.size(F.array_intersect("one", "two"))
-        return both.where(common >= SIMILARITY * (F.size("one") + F.size("two") - common)).select("a", "b")
+        least = SIMILARITY / (1 + SIMILARITY) * (F.size("one") + F.size("two"))
+        return pairs.join(left, "a").join(right, "b").where(common >= least).select("a", "b")
 
     groups = link_members(members, alike)
     placed = classes.join(groups, "node", "left").select(
@@ -106,12 +100,14 @@ def line_groups(docs: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, line) of the lines that share a band with another."""
+    """(node, shingles) of the lines that share a band with another, as distinct hashes."""
     wanted = classes.join(members.select("node").distinct(), "node").select(
         "node", "d1", "d2", F.col("first_doc").alias("doc_id"))
     held = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
     return (_lines(held).join(wanted, ["doc_id", "d1", "d2"])
-            .groupBy("node").agg(F.first("line").alias("line")))
+            .dropDuplicates(["node"]).select("node", F.array_distinct(F.transform(
+                shingles_of(F.col("line")), lambda shingle: F.xxhash64(shingle).bitwiseAND(F.lit(WORD)))
+            ).alias("shingles")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm.storage import materialize
 
-HUB_ROUNDS = 3
+HUB_ROUNDS = 1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,32 +28,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of the longest chain. Passes cut the lineage through
     the shared folder. Nodes without an edge are not returned.
     """
-    links = materialize(
-        edges.where("a <> b")
-        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-        .distinct(), "components")
-    state = _state(links)
-    while state[0]:
+    links = edges.where("a <> b").select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    while True:
         both = links.union(links.select("low", "high")).toDF("node", "other")
         lowest = both.groupBy("node").agg(F.min("other").alias("root"))
         lifted = (both.where("other > node").join(lowest, "node")
                   .select(F.col("other").alias("high"), F.least("node", "root").alias("low"))
                   .distinct())
-        lifted = materialize(lifted, "components")
         parents = lifted.groupBy("high").agg(F.min("low").alias("root"))
         siblings = (lifted.join(parents, "high").where("low <> root")
                     .select(F.col("low").alias("high"), F.col("root").alias("low")))
         links = materialize(siblings.union(parents).distinct(), "components")
-        before, state = state, _state(links)
-        if state == before:
+        if _all_at_roots(links):
             break
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         links.select(F.col("low"), F.col("low")).distinct())
 
 
-def _state(links: DataFrame) -> tuple:
-    """Number of links and an order-free checksum of them."""
-    return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first())
+def _all_at_roots(links: DataFrame) -> bool:
+    """Whether each node has one link down, and none leads to a node that has one."""
+    uses = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("low", F.lit(0), F.lit(1)))
+    return uses.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 or up = 1 and down = 1").isEmpty()
 
 
 def link_members(members: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> DataFrame:
