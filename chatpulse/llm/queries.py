@@ -10,9 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (exact_dedup, line_dedup, mixing, packing, quality, simhash, token_files)
+from chatpulse.llm import (
+    exact_dedup, line_dedup, mixing, packing, quality, secret_scan, simhash, token_counts, token_files)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,3 +59,13 @@ def run_mixture_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, written to record files and read back."""
     return token_files.written_and_read(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
+
+
+def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and how much of it fits into 2,048."""
+    return token_counts.token_counts(table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where credentials stand in each document."""
+    return secret_scan.scan(table(spark, folder, "documents"))
