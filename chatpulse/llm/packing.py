@@ -47,7 +47,11 @@ def encode_partitions(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID
 
 
 def partition_starts(totals: DataFrame) -> DataFrame:
-    """(part, stream_start) from (part, tokens): one row per partition meets in one task."""
+    """(part, stream_start) from (part, tokens).
+
+    It has one row of two numbers per partition, few enough for one task and to
+    be broadcast: a million partitions take 16 MB.
+    """
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return totals.select("part", F.coalesce(F.sum("tokens").over(ahead), F.lit(0)).alias("stream_start"))
 
@@ -63,7 +67,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
     """
     encoded = materialize(encode_partitions(docs, tokenizer_file, end_id), "packing")
     totals = encoded.groupBy("part").agg(F.max(F.col("part_start") + F.size("ids")).alias("tokens"))
-    placed = encoded.join(partition_starts(totals), "part").select(
+    placed = encoded.join(F.broadcast(partition_starts(totals)), "part").select(
         "doc_id", "ids", (F.col("stream_start") + F.col("part_start")).alias("place"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -164,7 +164,7 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     verified.
     """
     totals = index.groupBy("part").agg(F.max(F.expr("part_start + n_bytes div width")).alias("tokens"))
-    placed = index.join(partition_starts(totals), "part").withColumn("start", F.expr("stream_start + part_start"))
+    placed = index.join(F.broadcast(partition_starts(totals)), "part").withColumn("start", F.expr("stream_start + part_start"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Bytes of pieces and their values that a worker keeps.
 KEPT_BYTES = 64 << 20
 #: A space before more white space, where cutting at the space could change a token.
