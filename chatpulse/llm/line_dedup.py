@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.linking import link_members
+from chatpulse.llm.linking import link_members, shared_buckets
 from chatpulse.llm.storage import materialize
 
 SHINGLE = 12
@@ -73,20 +73,10 @@ def line_groups(docs: DataFrame) -> DataFrame:
     """
     found = signatures(docs).withColumn("node", F.monotonically_increasing_id())
     classes = materialize(found, "line-signatures")
-    members = classes.select(F.explode("bands").alias("bucket"), "node")
-    shared = members.groupBy("bucket").agg(
-        F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("bucket")
-    members = materialize(members.join(shared, "bucket").distinct(), "line-buckets")
-    texts = materialize(_candidate_texts(docs, classes, members), "line-texts")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-        right = texts.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
-        common = F.size(F.array_intersect("one", "two"))
-        least = SIMILARITY / (1 + SIMILARITY) * (F.size("one") + F.size("two"))
-        return pairs.join(left, "a").join(right, "b").where(common >= least).select("a", "b")
-
-    groups = link_members(members, alike)
+    members = materialize(
+        shared_buckets(classes.select(F.explode("bands").alias("bucket"), "node")), "line-buckets")
+    sets = materialize(_shingle_sets(docs, classes, members), "line-shingles")
+    groups = link_members(members, sets, alike)
     placed = classes.join(groups, "node", "left").select(
         "d1", "d2", "first_doc", F.coalesce("component", "node").alias("component"))
     keepers = placed.groupBy("component").agg(F.min(F.struct("first_doc", "d1", "d2")).alias("keep"))
@@ -99,15 +89,28 @@ def line_groups(docs: DataFrame) -> DataFrame:
         ((F.col("copy") == 0) & (F.struct("doc_id", "d1", "d2") == F.col("keep"))).alias("kept"))
 
 
-def _candidate_texts(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, shingles) of the lines that share a band with another, as distinct hashes."""
-    wanted = classes.join(members.select("node").distinct(), "node").select(
-        "node", "d1", "d2", F.col("first_doc").alias("doc_id"))
-    held = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return (_lines(held).join(wanted, ["doc_id", "d1", "d2"])
-            .dropDuplicates(["node"]).select("node", F.array_distinct(F.transform(
-                shingles_of(F.col("line")), lambda shingle: F.xxhash64(shingle).bitwiseAND(F.lit(WORD)))
-            ).alias("shingles")))
+def alike(one: Column, two: Column) -> Column:
+    """Whether the Jaccard similarity of two sets reaches the threshold."""
+    sizes = F.size(one) + F.size(two)
+    may = F.least(F.size(one), F.size(two)) >= SIMILARITY * F.greatest(F.size(one), F.size(two))
+    return may & (F.size(F.array_intersect(one, two)) >= SIMILARITY / (1 + SIMILARITY) * sizes)
+
+
+def _shingle_sets(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, distinct shingle hashes) of the lines that share a band with another.
+
+    A document goes to its wanted lines in one piece, and the lines are looked
+    up there.
+    """
+    wanted = (classes.join(members.select("node").distinct(), "node")
+              .groupBy(F.col("first_doc").alias("doc_id"))
+              .agg(F.collect_list(F.struct("d1", "d2", "node")).alias("wanted")))
+    held = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "wanted", F.explode(
+        F.array_distinct(F.split(F.lower("text"), "\n"))).alias("line"))
+    found = held.select("line", F.get(F.filter("wanted", lambda entry: (entry["d1"] == F.xxhash64("line")) & (
+        entry["d2"] == F.xxhash64(F.lit(1), "line"))), F.lit(0))["node"].alias("node")).where("node is not null")
+    hashes = F.transform(shingles_of(F.col("line")), lambda shingle: F.hash(shingle))
+    return found.dropDuplicates(["node"]).select("node", F.array_distinct(hashes).alias("value"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

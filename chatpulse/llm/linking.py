@@ -11,14 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.llm.storage import materialize
 
-HUB_ROUNDS = 1
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Distributed union-find over `edges` (a, b): (node, component).
 
@@ -54,57 +51,49 @@ def _all_at_roots(links: DataFrame) -> bool:
         "up > 1 or up = 1 and down = 1").isEmpty()
 
 
-def link_members(members: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of nodes that share a bucket and pass a pair check.
+def link_members(members: DataFrame, values: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """Components of nodes that share a bucket and have values that are alike.
 
-    `members` has (bucket, node), both integers; `passing` filters a table of
-    distinct pairs (a, b), a < b. Returns (node, component) for linked nodes.
+    `members` has (bucket, node), both integers, and `values` (node, value);
+    `alike` is a symmetric condition on two values. It is checked inside the
+    joins, so that only links leave them. Returns (node, component) for linked
+    nodes.
     """
+    rows = materialize(shared_buckets(members).withColumn("component", F.col("node")), "buckets")
+    links = materialize(_hub_links(rows, values, alike), "links")
+    components = materialize(connected_components(links), "components")
+    links = materialize(links.union(_cross_links(_unsettled(rows, components), values, alike)), "links")
+    return materialize(connected_components(links), "components")
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one node."""
     shared = members.groupBy("bucket").agg(
         F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    rows = materialize(members.join(shared.select("bucket"), "bucket").distinct(), "buckets")
-    open_rows = rows.withColumn("component", F.col("node"))
-    edges = None
-    for turn in range(HUB_ROUNDS + 1):
-        if turn < HUB_ROUNDS:
-            pairs = _hub_pairs(open_rows, turn)
-        else:
-            pairs = _cross_pairs(open_rows)
-        found = materialize(passing(pairs), "links")
-        edges = found if edges is None else edges.union(found)
-        components = materialize(connected_components(edges), "components")
-        if turn < HUB_ROUNDS:
-            open_rows = materialize(_unsettled(rows, components), "buckets")
-            if open_rows.isEmpty():
-                break
-    return components
-
-
-def _hub_pairs(rows: DataFrame, turn: int) -> DataFrame:
-    """Each member beside its bucket's hub, another hub each turn."""
-    order = F.xxhash64(F.lit(turn), "node")
-    hubs = rows.groupBy("bucket").agg(
-        F.min_by(F.struct("node", "component"), order).alias("hub"))
-    return (rows.join(hubs, "bucket").where("component <> hub.component")
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-            .distinct())
-
-
-def _cross_pairs(rows: DataFrame) -> DataFrame:
-    """Every pair that shares a bucket and lies in different components."""
-    groups = rows.select("bucket", "component").distinct()
-    across = (groups.withColumnRenamed("component", "one")
-              .join(groups.withColumnRenamed("component", "two"), "bucket").where("one < two"))
-    one = rows.toDF("bucket", "a", "one")
-    two = rows.toDF("bucket", "b", "two")
-    return (across.join(one, ["bucket", "one"]).join(two, ["bucket", "two"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return members.join(shared.select("bucket"), "bucket").distinct()
+
+
+def _hub_links(rows: DataFrame, values: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """(a, b) for each member that is like the first node of its bucket."""
+    hubs = rows.groupBy("bucket").agg(F.min("node").alias("a"))
+    pairs = rows.join(hubs, "bucket").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    one, two = values.toDF("a", "one"), values.toDF("b", "two")
+    return pairs.join(one, "a").join(two, "b").where(alike(F.col("one"), F.col("two"))).select("a", "b")
 
 
 def _unsettled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Rows of the buckets that still hold more than one component."""
-    placed = rows.join(components, "node", "left").select(
+    placed = rows.select("bucket", "node").join(components, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("bucket").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     return placed.join(mixed.select("bucket"), "bucket")
+
+
+def _cross_links(rows: DataFrame, values: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """(a, b) for members of a bucket that are alike but lie in different components."""
+    valued = rows.join(values, "node")
+    one = valued.toDF("a", "bucket", "of_a", "one")
+    two = valued.toDF("b", "bucket", "of_b", "two")
+    return one.join(two, (one["bucket"] == two["bucket"]) & F.expr("of_a < of_b") & alike(
+        F.col("one"), F.col("two"))).select("a", "b")

@@ -92,7 +92,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> D
         F.explode(wildcard_keys(F.col("fingerprint"), max_distance)).alias("bucket"),
         F.col("fingerprint").alias("node"))
     groups = link_members(
-        members, lambda pairs: pairs.where(F.bit_count(F.expr("a ^ b")) <= max_distance))
+        members, distinct.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("value")),
+        lambda one, two: F.bit_count(one.bitwiseXOR(two)) <= max_distance)
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     placed = classes.join(groups, classes["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
