@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rated documents that the model is fitted on at most; every text is scored.
-SAMPLE = 20_000
+SAMPLE = 10_000
 #: Rated documents a word must occur in to get a weight.
 LEAST_USES = 4
 STEPS, RATE, DECAY = 250, 0.1, 2e-4
@@ -117,10 +117,11 @@ def train(docs: DataFrame, ratings: DataFrame, grades: int = 3, sample: int = SA
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most `sample` ids
             .select("doc_id", "grade", extract("text").alias("f")).select("doc_id", "grade", "f.*"))
-    table = rows.toArrow().sort_by("doc_id")
-    return fit_ordinal(list(zip(
-        (np.array(words, np.int64) for words in table["words"].to_pylist()),
-        table["style"].to_pylist(), table["grade"].to_pylist())), grades)
+    table = rows.toArrow().sort_by("doc_id").combine_chunks()
+    if not len(table):
+        return fit_ordinal([], grades)
+    words = [part.values.to_numpy() for part in table["words"]]  # stays in compact arrays
+    return fit_ordinal(list(zip(words, table["style"].to_pylist(), table["grade"].to_pylist())), grades)
 
 
 def rating(text: Column, model: OrdinalModel) -> Column:
