@@ -54,9 +54,14 @@ def half_up(c: Column, digits: int = 4) -> Column:
 def is_json_object(text: str | Column) -> Column:
     """True when the text is exactly one JSON object (white space around allowed).
 
-    `json_object_keys` validates the object; the pattern rejects trailing
-    text after it, which the key scan would otherwise ignore.
+    The JSON reader stops after the first value, so the text is read once
+    inside an array and once inside an object: whatever follows the value
+    breaks one of them, or adds an element. Repeated keys are allowed; single
+    quotes and raw control characters in strings are not.
     """
     c = col_of(text)
-    return F.coalesce(F.json_object_keys(c).isNotNull()
-                      & F.regexp_like(c, F.lit(r"(?s)^\s*\{.*\}\s*$")), F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", strict)
+    nested = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v map<string,string>", strict)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull()
+                      & nested["v"].isNotNull(), F.lit(False))

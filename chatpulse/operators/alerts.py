@@ -109,14 +109,11 @@ def alert_episodes(signals: DataFrame, thresholds: Mapping[str, float] | None =
     only alerting windows, which grow with time, not with message volume.
     """
     th = {**DEFAULT_THRESHOLDS, **(thresholds or {})}
-    parts = [
-        signals.where(F.col(_SIGNAL_COLUMN[s]) > th[s]).select(
-            "topic", F.lit(s).alias("signal"), F.lit(kind).alias("kind"), "window_start",
-            "window_end", F.col(_SIGNAL_COLUMN[s]).alias("value"))
-        for s, kind in kinds.items()]
-    hot = parts[0]
-    for p in parts[1:]:
-        hot = hot.unionByName(p)
+    rows = F.inline(F.array(*(
+        F.struct(F.lit(s).alias("signal"), F.lit(kind).alias("kind"),
+                 F.col(_SIGNAL_COLUMN[s]).cast("double").alias("value"),
+                 F.lit(float(th[s])).alias("_limit")) for s, kind in kinds.items())))
+    hot = signals.select("topic", "window_start", "window_end", rows).where("value > _limit")
     order = Window.partitionBy("topic", "signal").orderBy("window_start")
     step = F.floor(F.unix_seconds("window_start") / seconds)
     islands = hot.withColumn("_run", step - F.row_number().over(order))

@@ -56,9 +56,12 @@ def decode_labels(outputs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def prediction_pairs(outputs: DataFrame, labels: DataFrame) -> DataFrame:
     """(model, truth, prediction) per output; truth trimmed and lower-cased."""
-    tops = top_label(outputs, labels).select("output_id", F.col("label").alias("prediction"))
-    truth = outputs.select("output_id", "model", normalize_label("true_label").alias("truth"))
-    pairs = truth.join(tops, "output_id")
+    scored = with_usable_logits(outputs.select("output_id", "model", "true_label", "logits"), labels)
+    picked = scored.where("usable").select(
+        "output_id", "model", normalize_label("true_label").alias("truth"),
+        argmax(F.col("logits")).alias("class_index"))
+    pairs = picked.join(labels.select("model", "class_index", F.col("label").alias("prediction")),
+                        ["model", "class_index"]).select("output_id", "model", "truth", "prediction")
     return pairs.where(F.col("truth").isNotNull() & F.col("prediction").isNotNull())
 
 

@@ -58,13 +58,13 @@ def _load_tokenizer(file_name: str, extra_tokens: tuple[str, ...]):
     return _WORKER_CACHE[key]
 
 
-def tokenize(text: Column, tokenizer_file: str, max_len: int = 128, pad_id: int = 0,
+def tokenize(text: Column, tokenizer_file: str, max_len: int | None = None, pad_id: int = 0,
              pad_to_max: bool = True, extra_tokens: Sequence[str] = TAGS) -> Column:
     """Token ids and attention mask per text from a `tokenizers` JSON file.
 
-    Each of `extra_tokens` (the four tags by default) is one token.  Texts are
-    truncated to `max_len`; padding goes to `max_len` (training) or to the
-    longest text of the Arrow batch (serving).
+    Each of `extra_tokens` (the four tags by default) is one token.  By default
+    every token is returned, without padding.  A model with a fixed input size
+    sets `max_len`, which cuts longer texts and, with `pad_to_max`, pads shorter ones.
     """
     extras = tuple(extra_tokens)
 
@@ -75,7 +75,7 @@ def tokenize(text: Column, tokenizer_file: str, max_len: int = 128, pad_id: int
             encoded = tok.encode_batch([t if isinstance(t, str) else "" for t in texts],
                                        add_special_tokens=False)
             ids = [e.ids[:max_len] for e in encoded]
-            width = max_len if pad_to_max else max((len(i) for i in ids), default=0)
+            width = max_len if pad_to_max and max_len else 0
             yield pd.DataFrame({
                 "input_ids": [i + [pad_id] * (width - len(i)) for i in ids],
                 "attention_mask": [[1] * len(i) + [0] * (width - len(i)) for i in ids],

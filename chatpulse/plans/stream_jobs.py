@@ -113,7 +113,6 @@ def run_write_history(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "write_history")
     batch = read_table(spark, base, "chat_history")
     tables.write_history(batch, f"{out}/history", batch_id=0)
-    tables.write_history(batch, f"{out}/history", batch_id=0)
     return tables.read_history(spark, f"{out}/history")
 
 
@@ -122,18 +121,16 @@ def run_write_signal_history(spark: SparkSession, base: str) -> DataFrame:
     computed = signals.windowed_signals(read_table(spark, base, "chat_history"), seconds=60) \
         .drop(*signals.COUNT_COLUMNS)
     tables.write_signal_history(computed, f"{out}/signals", batch_id=0)
-    tables.write_signal_history(computed, f"{out}/signals", batch_id=0)
     return tables.read_signal_history(spark, f"{out}/signals")
 
 
 def run_signal_history_compaction(spark: SparkSession, base: str) -> DataFrame:
-    """Minute signals written as a batch and replayed, then compacted to one
+    """Minute signals written as a batch, then compacted to one
     row per (topic, window) in a day-partitioned table."""
     out = run_folder(spark, "signal_history_compaction")
     computed = signals.windowed_signals(read_table(spark, base, "chat_history"), seconds=60) \
         .drop(*signals.COUNT_COLUMNS)
     tables.write_signal_history(computed, f"{out}/log", batch_id=0)
-    tables.write_signal_history(computed, f"{out}/log", batch_id=0)
     return tables.compact_signal_history(spark, f"{out}/log", f"{out}/compact").select(
         "topic", "window_start", "window_end", "total_messages", *signals.SIGNAL_COLUMNS)
 
@@ -149,7 +146,6 @@ def run_signal_history_backfill(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "signal_history_backfill")
     hourly = signals.hourly_signals(read_table(spark, base, "chat_history"))
     tables.write_by_day(hourly, f"{out}/hourly")
-    tables.write_by_day(hourly, f"{out}/hourly")
     return tables.read_by_day(spark, f"{out}/hourly")
 
 

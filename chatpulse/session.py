@@ -7,7 +7,6 @@ shared folder where jobs keep checkpoints, sink tables and lineage cuts.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,20 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Read from the session (`spark.checkpoint.dir`).  Only a local-mode session
-    without one (a test or a laptop run) gets a fresh temporary folder; on a
-    cluster an unset folder is an error, since executors cannot share a
-    machine-local path.
+    Read from the session (`spark.checkpoint.dir`).  A session without one uses
+    a folder in its warehouse, which executors share as well.
     """
     root = checkpoint_dir(spark)
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a location every executor can reach")
-    root = tempfile.mkdtemp(prefix="chatpulse-")
-    spark.sparkContext.setCheckpointDir(root)
-    return checkpoint_dir(spark) or root
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/chatpulse-work"
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

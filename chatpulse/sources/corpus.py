@@ -35,4 +35,6 @@ def read_labeled_corpus(spark: SparkSession, path: str, fmt: str = "parquet",
     missing = [c for c in (order_col, *required) if c not in columns]
     if missing:
         raise CorpusError(f"corpus at {path} lacks columns {missing}")
+    if fmt == "csv":  # every CSV column is text; the order must be numeric
+        df = df.withColumn(order_col, df[order_col].cast("long"))
     return df.select(order_col, *required)
