@@ -19,6 +19,7 @@ from chatpulse.sinks import tables
 from chatpulse.sources import pages, wire
 from chatpulse.sources.tables import read_table
 from chatpulse.streaming import jobs
+from chatpulse.streaming.dedup import read_first_copies
 from chatpulse.streaming.sources import history_stream, read_chat_stream
 
 HISTORY_LAYOUT = ("id", "video_id", "author", "message", "timestamp", "platform", "emotion",
@@ -37,11 +38,10 @@ def run_read_chat_stream(spark: SparkSession, base: str,
 
 def run_chat_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "chat_ingest_stream")
-    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet",
-                               dedup_positions=False)
+    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet")
     jobs.run_until_done(jobs.start_chat_ingest(records, f"{out}/chat", f"{out}/rejects",
                                                f"{out}/checkpoint"))
-    return tables.read_batches(spark, f"{out}/chat").select(*jobs.CHAT_TABLE_COLUMNS)
+    return read_first_copies(spark, f"{out}/chat", jobs.POSITION).select(*jobs.CHAT_TABLE_COLUMNS)
 
 
 def run_history_signal_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +65,7 @@ def run_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "dedup_stream")
     history = history_stream(spark, base, "chat_history.parquet")
     jobs.run_until_done(jobs.start_dedup_stream(history, f"{out}/chat", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/chat").select(*HISTORY_LAYOUT)
+    return read_first_copies(spark, f"{out}/chat", ["ingested_at"]).select(*HISTORY_LAYOUT)
 
 
 def enrich_chat_rows(spark: SparkSession, base: str):
@@ -89,8 +89,7 @@ def run_live_signal_stream(spark: SparkSession, base: str) -> DataFrame:
     per-topic minute signals, latest snapshot and signal history (second
     stream).  Models run once per message, at ingest."""
     out = run_folder(spark, "live_signal_stream")
-    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet",
-                               dedup_positions=False)
+    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet")
     ingest = jobs.start_chat_ingest(records, f"{out}/history", f"{out}/rejects",
                                     f"{out}/checkpoint-ingest",
                                     enrich=enrich_chat_rows(spark, base))

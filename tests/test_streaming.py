@@ -14,6 +14,7 @@ from chatpulse.sinks import tables
 from chatpulse.sources import wire
 from chatpulse.sources.tables import read_table
 from chatpulse.streaming import jobs
+from chatpulse.streaming.dedup import read_first_copies
 from chatpulse.streaming.sources import history_stream, read_chat_stream
 from tests.conftest import data_dir
 
@@ -77,7 +78,7 @@ def test_chat_ingest_across_batches_and_restart(spark, tmp_path):
     first = Window.partitionBy("id").orderBy("partition", "offset")
     want = accepted.where("id IS NOT NULL").withColumn("_r", F.row_number().over(first)) \
         .where("_r = 1").drop("_r").unionByName(accepted.where("id IS NULL"))
-    got = tables.read_batches(spark, str(out / "chat")).select(*want.columns)
+    got = read_first_copies(spark, str(out / "chat"), jobs.POSITION).select(*want.columns)
     assert _rows(got) == _rows(want)
     rejects = tables.read_batches(spark, str(out / "rejects")).select(
         "topic", "partition", "offset", "reason")
@@ -114,10 +115,27 @@ def test_compacted_history_equals_resolved(spark, tmp_path):
 
 def test_dedup_stream_across_batches(spark, tmp_path):
     history = read_table(spark, data_dir("odd"), "chat_history")
-    landing = _land(history, "ingested_at", tmp_path / "landing", parts=3)
+    latest_first = F.desc("ingested_at")  # copies that should stay arrive last
+    landing = _land(history, latest_first, tmp_path / "landing", parts=3)
     out = str(tmp_path / "dedup")
     stream = history_stream(spark, landing, max_files_per_trigger=1)
     jobs.run_until_done(jobs.start_dedup_stream(stream, out, str(tmp_path / "ck")))
     want = signals.first_copy_per_id(history)
-    got = spark.read.parquet(out).select(*want.columns)
+    got = read_first_copies(spark, out, ["ingested_at"]).select(*want.columns)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_smallest_position_stays_when_it_arrives_last(spark, tmp_path):
+    # Chat records made up for this test.
+    value = '{"message_id": "m1", "message": "hi", "timestamp": "2026-03-01T00:00:00Z"}'
+    records = spark.createDataFrame(
+        [(bytearray(b"v"), bytearray(value.encode()), "chat", partition, offset, at)
+         for partition, offset, at in ((1, 5, 1), (0, 3, 2))],
+        "key binary, value binary, topic string, partition int, offset bigint, at int") \
+        .withColumns({"timestamp": F.timestamp_seconds("at"), "timestampType": F.lit(0)}).drop("at")
+    landing = _land(records, "timestamp", tmp_path / "wire", parts=2)
+    stream = read_chat_stream(spark, "files", landing, max_per_trigger=1)
+    jobs.run_until_done(jobs.start_chat_ingest(
+        stream, str(tmp_path / "chat"), str(tmp_path / "rejects"), str(tmp_path / "ck")))
+    kept = read_first_copies(spark, str(tmp_path / "chat"), jobs.POSITION)
+    assert _rows(kept.select("partition", "offset")) == [(0, 3)]
