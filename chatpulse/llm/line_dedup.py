@@ -1,10 +1,10 @@
 """Fuzzy deduplication of lines across a corpus.
 
-Lines are sets of character shingles. A MinHash signature of each distinct line
-is cut into bands, and lines that agree on a band are candidates. Candidates
-link when the exact Jaccard similarity of their shingle sets reaches the
-threshold, and of each group of linked lines one stays. Everything runs as
-DataFrame operations.
+Lines are sets of character shingles, one from each position. A MinHash
+signature of each distinct line is cut into bands, and lines that agree on a
+band are candidates. Candidates link when the exact Jaccard similarity of their
+shingle sets reaches the threshold, and of each group of linked lines one stays.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ SIMILARITY = 0.8
 #: Six bands of two: a pair at similarity 0.8 shares one with probability 0.998.
 BANDS, ROWS = 6, 2
 WORD = (1 << 32) - 1
+#: Shingles hashed in one row, so that the minima are looked up once for all of them.
+RUN = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -35,30 +37,34 @@ def _multipliers(count: int) -> list[int]:
     return [(0x9E3779B97F4A7C15 * (i + 1) >> 16) % (1 << 31) | 1 for i in range(count)]
 
 
-def shingles_of(line: Column) -> Column:
-    """Character shingles of a line.
+def _hash_at(start: Column) -> Column:
+    """Hash of the shingle of `units`, a line in UTF-32, that starts at a character."""
+    return F.hash(F.substring("units", start * 4 + 1, F.lit(4 * SHINGLE)))
 
-    One starts at each word, and one at each character after SHINGLE characters
-    without white space, so every visible character lies in a shingle, also in
-    scripts that don't separate words.
-    """
-    return F.regexp_extract_all(line, F.lit(
-        rf"(?s)(?:(?<!\S)|(?<=\S{{{SHINGLE}}}))(?=(\S.{{0,{SHINGLE - 1}}}))"), 1)
+
+def _last_start() -> Column:
+    """Where the last shingle of `units` starts. A line shorter than a shingle is one shingle."""
+    return F.greatest((F.octet_length("units") / 4).cast("int") - SHINGLE, F.lit(0))
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Each distinct line by its digests, with its first document and band keys.
 
-    Copies of a line are merged before the shuffle.
+    A shingle starts at every character. Copies of a line are merged before the
+    shuffle.
     """
-    shingles = (_lines(docs)
-                .select("doc_id", "d1", "d2", F.explode(shingles_of(F.col("line"))).alias("shingle"))
-                .withColumn("hash", F.xxhash64("shingle").bitwiseAND(F.lit(WORD))))
-    lowest = [F.min(F.expr(f"(hash * {factor}L) & {WORD}L")).alias(f"low{i}")
+    runs = (_lines(docs).select("doc_id", "d1", "d2", F.encode("line", "UTF-32").alias("units"))
+            .withColumn("last", _last_start())
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(RUN))).alias("start")))
+    # Starts after the last one repeat it, which changes no minimum.
+    hashes = runs.select("doc_id", "d1", "d2", *(
+        _hash_at(F.least(F.col("start") + n, F.col("last"))).cast("long").bitwiseAND(F.lit(WORD)).alias(f"hash{n}")
+        for n in range(RUN)))
+    lowest = [F.min(F.least(*(F.expr(f"(hash{n} * {factor}L) & {WORD}L") for n in range(RUN)))).alias(f"low{i}")
               for i, factor in enumerate(_multipliers(BANDS * ROWS))]
     bands = F.array(*(F.xxhash64(F.lit(band), *(f"low{band * ROWS + row}" for row in range(ROWS)))
                       for band in range(BANDS)))
-    return (shingles.groupBy("d1", "d2").agg(F.min("doc_id").alias("first_doc"), *lowest)
+    return (hashes.groupBy("d1", "d2").agg(F.min("doc_id").alias("first_doc"), *lowest)
             .select("d1", "d2", "first_doc", bands.alias("bands")))
 
 
@@ -109,8 +115,9 @@ def _shingle_sets(docs: DataFrame, classes: DataFrame, members: DataFrame) -> Da
         F.array_distinct(F.split(F.lower("text"), "\n"))).alias("line"))
     found = held.select("line", F.get(F.filter("wanted", lambda entry: (entry["d1"] == F.xxhash64("line")) & (
         entry["d2"] == F.xxhash64(F.lit(1), "line"))), F.lit(0))["node"].alias("node")).where("node is not null")
-    hashes = F.transform(shingles_of(F.col("line")), lambda shingle: F.hash(shingle))
-    return found.dropDuplicates(["node"]).select("node", F.array_distinct(hashes).alias("value"))
+    hashes = F.transform(F.sequence(F.lit(0), _last_start()), _hash_at)
+    return (found.dropDuplicates(["node"]).select("node", F.encode("line", "UTF-32").alias("units"))
+            .select("node", F.array_distinct(hashes).alias("value")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

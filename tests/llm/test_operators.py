@@ -99,6 +99,19 @@ def test_one_of_each_similar_line_stays(docs, spark):
     assert reduced == {1: long + " end", 2: "own words here", 3: "\n\n"}
 
 
+def test_lines_link_by_the_shingles_at_every_character(spark):
+    codes = [f"please settle the open bill invoice-104{n} before the end of may" for n in (1, 2)]
+    long = " ".join(words(60, 26))
+    edited = long[:40] + "#" + long[41:]
+    lines = [*codes, long, edited, "short", "日本語のテキストを一行に書く" * 3]
+    shingles = [{line[i:i + 12] for i in range(max(1, len(line) - 11))} for line in lines]
+    want = {i: min(j for j, other in enumerate(shingles) if len(own & other) >= 0.8 * len(own | other))
+            for i, own in enumerate(shingles)}
+    assert want == {0: 0, 1: 1, 2: 2, 3: 2, 4: 4, 5: 5}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"]: r["keep_doc"] for r in line_dedup.line_groups(table).collect()} == want
+
+
 def expected_ids(texts: dict) -> dict:
     library = Tokenizer.from_file(BYTE)
     return {doc: np.array(library.encode(text, add_special_tokens=False).ids + [0], "<u4")
