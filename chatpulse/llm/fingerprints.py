@@ -10,8 +10,6 @@ weights over the sum of the larger ones. Everything runs as DataFrame operations
 
 from __future__ import annotations
 
-from math import exp, log
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,37 +17,29 @@ SAMPLES = 48
 #: Samples drawn side by side; few enough for Spark to compile them into one loop.
 WIDTH = 4
 WORDS = r"[\x20\x09-\x0D]+"
-#: Equally likely values that stand for a gamma variate.
-LEVELS = 256
 #: Bits of a sample's identity in the fingerprint.
 TAG = 16
 
 
-def gamma_levels() -> list[float]:
-    """Values of a gamma variate of shape 2 at the middle of LEVELS equally likely ranges."""
-    values = []
-    for level in range(LEVELS):
-        rest, low, high = 1 - (level + 0.5) / LEVELS, 0.0, 50.0
-        while high - low > 1e-9:
-            middle = (low + high) / 2
-            low, high = (middle, high) if (1 + middle) * exp(-middle) > rest else (low, middle)
-        values.append(round(low, 6))
-    return values
+def _uniform(bits: Column) -> Column:
+    """A number in (0, 1) from 32 bits."""
+    return (bits + F.lit(0.5)) / F.lit(float(1 << 32))
+
+
+def _gamma(bits: Column) -> Column:
+    """A gamma variate of shape 2 from 64 bits: minus the logarithm of a product of two uniform numbers."""
+    return -F.ln(_uniform(bits.bitwiseAND(F.lit((1 << 32) - 1))) * _uniform(F.shiftrightunsigned(bits, 32)))
 
 
 def _sample(place: int) -> Column:
     """A word's value for sample `turn * WIDTH + place`, with the sample's identity in the low bits.
 
     With gamma variates r and c and an offset b in (0, 1), a weight w reaches
-    step t = floor(ln w / r + b), and the value is ln c - r (t - b + 1). All
-    three come from one hash of the word.
+    step t = floor(ln w / r + b), and the value is ln c - r (t - b + 1). Each of
+    the three comes from a hash of the word of its own.
     """
-    bits = F.xxhash64("term", F.col("turn") * WIDTH + place)
-    gammas = gamma_levels()
-    r = F.get(F.lit(gammas), bits.bitwiseAND(F.lit(LEVELS - 1)).cast("int"))
-    log_c = F.get(F.lit([log(value) for value in gammas]),
-                  F.shiftrightunsigned(bits, 8).bitwiseAND(F.lit(LEVELS - 1)).cast("int"))
-    b = (F.shiftrightunsigned(bits, 16) + F.lit(0.5)) / F.lit(float(1 << 48))
+    for_r, for_c, for_b = (F.xxhash64("term", F.col("turn") * WIDTH + place, F.lit(use)) for use in range(3))
+    r, log_c, b = _gamma(for_r), F.ln(_gamma(for_c)), _uniform(F.shiftrightunsigned(for_b, 32))
     step = F.when(F.col("weight") == 1, F.lit(0.0)).otherwise(F.floor(F.ln("weight") / r + b).cast("double"))
     value = F.greatest(log_c - r * (step - b + 1), F.lit(-1000.0))
     # Values lie far above -1000; 2^36 steps a unit keep their order in 47 bits.

@@ -212,6 +212,17 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert set(found) == set(bags) and errors[0] == 0 and abs(np.mean(errors)) < 0.08 and np.abs(errors).max() < 0.3
 
 
+def test_fingerprints_of_long_texts_with_many_single_words(spark):
+    table = []
+    for pair in range(8):
+        shared = [f"often{pair}x{n}" for n in range(10)] * 1000
+        table += [(2 * pair + side, " ".join(shared + [f"once{pair}x{side}x{n}" for n in range(10_000)])) for side in (0, 1)]
+    texts = spark.createDataFrame(table, "doc_id long, text string").repartition(8)
+    found = dict(map(tuple, fingerprints.fingerprints(texts, ["doc_id"]).collect()))
+    same = [np.mean(np.array(found[2 * pair]) == np.array(found[2 * pair + 1])) for pair in range(8)]
+    assert abs(np.mean(same) - 1 / 3) < 0.1
+
+
 def test_secrets_and_guess_costs(docs, spark):
     table = [(1, 'key: AKIA' + "Q7" * 8), (2, "Password = 'abc12'"), (3, "é api_key=Zk9x0Qw7Lm2p"), (4, "pwd: password2019"), (5, None)]
     found = {r["doc_id"]: r for r in secret_scan.scan(spark.createDataFrame(table, "doc_id long, text string")).collect()}
