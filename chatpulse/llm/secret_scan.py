@@ -2,8 +2,9 @@
 
 Keys of known shape are found by pattern. Where a text names a credential, the
 value beside it is also judged by how many guesses it would take: a dynamic
-programme finds the cheapest way to build it from common words, dates, repeats,
-keyboard walks and characters tried by brute force.
+programme finds the cheapest way to build it from words, dates, repeats,
+keyboard walks and characters tried by brute force. Words cost as much as their
+rank among the words of all documents.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from hashlib import sha256
 from math import log10
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from chatpulse.llm.storage import materialize
 from chatpulse.llm.token_ids import text_slices
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -36,6 +39,12 @@ COMMON_WORDS = (
     "changeme", "default", "dragon", "monkey", "master", "hello", "sunshine", "princess", "football", "shadow",
     "access", "token", "value", "string", "your", "here", "none", "null", "true", "false", "guest", "demo",
     "sample", "dummy", "placeholder", "required", "public", "private", "server", "database", "service", "account")
+#: Documents that must hold a word before it counts as known, so that a secret does not make itself cheap.
+KNOWN_FROM = 10
+#: Longest word looked up, in characters.
+LONGEST = 24
+#: Steps per doubling of a word's number of documents, within which words share a rank.
+RANK_STEPS = 8
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])|(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
@@ -101,18 +110,66 @@ def guess_spans(text: str, words: dict[str, float]) -> list[tuple[int, int, int]
     return [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], words) >= HARD]
 
 
+def words_within(value: str) -> set[str]:
+    """Every run of 2 to LONGEST letters in a value, in lower case."""
+    runs = re.findall(r"[^\W\d_]{2,}", value.lower())
+    return {run[at:stop] for run in runs for at in range(len(run) - 1)
+            for stop in range(at + 2, min(len(run), at + LONGEST) + 1)}
+
+
 def describe(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def scan(docs: DataFrame, common_words: tuple[str, ...] = COMMON_WORDS) -> DataFrame:
+def word_costs(docs: DataFrame, known_from: int = KNOWN_FROM) -> DataFrame:
+    """(word, cost) of the words that at least `known_from` documents hold.
+
+    The cost is the power of ten of the word's rank by number of documents.
+    """
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    counts = (docs.select(F.explode(words).alias("word")).where(f"length(word) between 2 and {LONGEST}")
+              .groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= known_from)
+              .withColumn("step", F.floor(F.log2("documents") * RANK_STEPS)))
+    counts = materialize(counts, "word-counts")
+    # A few hundred steps at any size meet in one task.
+    ranks = counts.groupBy("step").agg(F.count("*").alias("words")).select(
+        "step", F.log10(F.sum("words").over(Window.orderBy(F.desc("step"))) + 1).alias("cost"))
+    return counts.join(F.broadcast(ranks), "step").select("word", "cost")
+
+
+def hard_values(values: DataFrame, costs: DataFrame, common: dict[str, float]) -> DataFrame:
+    """The rows of `values` (number, value) that stay hard to guess with the words of `costs`."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "value"):
+            for number, value in zip(*(column.to_pylist() for column in batch.columns)):
+                found = list(words_within(value))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number] * len(found), pa.int64()), pa.array(found, pa.string())], ["number", "word"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "value"):
+            hard = [guess_cost(value, dict(zip(words or (), costs or ())) | common) >= HARD for value, words, costs in zip(
+                *(batch.column(name).to_pylist() for name in ("value", "words", "costs")))]
+            yield batch.select(["number", "value"]).filter(pa.array(hard, pa.bool_()))
+
+    known = (values.select("number", "value").mapInArrow(split, "number bigint, word string").join(costs, "word")
+             .groupBy("number").agg(F.collect_list(F.struct("word", "cost")).alias("known")))
+    return (values.join(known, "number", "left")
+            .select("number", "value", F.col("known.word").alias("words"), F.col("known.cost").alias("costs"))
+            .mapInArrow(judge, "number bigint, value string"))
+
+
+def scan(docs: DataFrame, common_words: tuple[str, ...] = COMMON_WORDS, known_from: int = KNOWN_FROM) -> DataFrame:
     """(doc_id, n_assign, n_access, n_hex, base_sha256, spans) of every whole text.
 
     Spans are kind:start:end in code points, the end exclusive, in order of
-    their start. `common_words`, most frequent first, are cheap to guess. A
-    null text has no spans; repeated rows come back once each.
+    their start. `common_words`, most frequent first, are cheap to guess, and so
+    are words that at least `known_from` documents hold. A null text has no
+    spans; repeated rows come back once each.
     """
-    words = {word: log10(rank + 1) for rank, word in enumerate(common_words, 1)}
+    common = {word: log10(rank + 1) for rank, word in enumerate(common_words, 1)}
+    span = pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -122,12 +179,27 @@ def scan(docs: DataFrame, common_words: tuple[str, ...] = COMMON_WORDS) -> DataF
                 for kind, column in enumerate(counts):
                     column.append(sum(span[1] == kind for span in base))
                 digests.append(sha256(describe(base).encode()).hexdigest())
-                found.append(describe(sorted(base + guess_spans(text or "", words))))
+                # More known words only make a value cheaper, so the others need no second look.
+                found.append([(*place, None) for place in base] + [
+                    (start, kind, end, text[start:end]) for start, kind, end in guess_spans(text or "", common)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in counts),
-                 pa.array(digests, pa.string()), pa.array(found, pa.string())], names)
+                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in counts), pa.array(digests, pa.string()),
+                 pa.array([[dict(zip(("start", "kind", "end", "value"), s)) for s in spans] for spans in found],
+                          pa.list_(span))], names)
 
-    names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
+    names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "found"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")
+    scanned = materialize(docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
+             "found array<struct<start: bigint, kind: bigint, end: bigint, value: string>>")
+        .withColumn("row", F.monotonically_increasing_id()), "secret-spans")
+    guessed = scanned.select("row", F.explode("found").alias("span")).where("span.value is not null")
+    values = materialize(guessed.select("span.value").distinct().withColumn(
+        "number", F.monotonically_increasing_id()), "secret-values")
+    hard = hard_values(values.select("number", "value"), word_costs(docs, known_from), common).select("value")
+    kept = (guessed.withColumn("value", F.col("span.value")).join(hard, "value")
+            .groupBy("row").agg(F.collect_list("span").alias("hard")))
+    spans = F.array_sort(F.concat(F.filter("found", lambda s: s["value"].isNull()), F.coalesce("hard", F.array())))
+    text = F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(F.array(*map(F.lit, KINDS)), s["kind"].cast("int")), s["start"], s["end"]))
+    return scanned.join(kept, "row", "left").select(*names[:-1], F.array_join(text, ",").alias("spans"))

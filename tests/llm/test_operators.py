@@ -223,6 +223,15 @@ def test_fingerprints_of_long_texts_with_many_single_words(spark):
     assert abs(np.mean(same) - 1 / 3) < 0.1
 
 
+def test_words_of_the_corpus_are_no_secrets(spark):
+    # Made-up sentences and passwords.
+    table = [(n, "the mountain view was beautiful but the answer incorrect") for n in range(12)]
+    table += [(20, "password is incorrect"), (21, "the mountain pass is beautiful"), (22, "password is vbqhzkwmtr"),
+              (23, "vbqhzkwmtr again")]
+    found = secret_scan.scan(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["spans"] for r in found if r["spans"]} == {22: "guess:12:22"}
+
+
 def test_secrets_and_guess_costs(docs, spark):
     table = [(1, 'key: AKIA' + "Q7" * 8), (2, "Password = 'abc12'"), (3, "é api_key=Zk9x0Qw7Lm2p"), (4, "pwd: password2019"), (5, None)]
     found = {r["doc_id"]: r for r in secret_scan.scan(spark.createDataFrame(table, "doc_id long, text string")).collect()}
