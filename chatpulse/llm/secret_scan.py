@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Other ways to introduce a credential; the value runs to the next space or quote.
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|(?:access|private|auth)[_-]?(?:key|token)|credentials?)"""
-    r"""["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?([^\s"'<>]{8,})""", re.A | re.I)
+    r"""["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?([^\s"'<>]+)""", re.A | re.I)
 CONTEXT_HINT = re.compile(r"pass|pwd|secret|token|key|credential", re.A | re.I)
 #: Guesses, as a power of ten, from which a value counts as a secret.
 HARD = 10.0

@@ -232,6 +232,13 @@ def test_words_of_the_corpus_are_no_secrets(spark):
     assert {r["doc_id"]: r["spans"] for r in found if r["spans"]} == {22: "guess:12:22"}
 
 
+def test_short_passwords_are_judged_by_their_cost(spark):
+    # Made-up passwords.
+    table = [(1, "password: k#9Tz!4"), (2, "pwd: k#9Tz!"), (3, "pwd: k#9"), (4, "password: monkey")]
+    found = secret_scan.scan(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["spans"] for r in found} == {1: "guess:10:17", 2: "guess:5:11", 3: "", 4: "assign:0:16"}
+
+
 def test_secrets_and_guess_costs(docs, spark):
     table = [(1, 'key: AKIA' + "Q7" * 8), (2, "Password = 'abc12'"), (3, "é api_key=Zk9x0Qw7Lm2p"), (4, "pwd: password2019"), (5, None)]
     found = {r["doc_id"]: r for r in secret_scan.scan(spark.createDataFrame(table, "doc_id long, text string")).collect()}
