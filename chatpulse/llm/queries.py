@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm import (
-    exact_dedup, line_dedup, mixing, packing, quality, secret_scan, simhash, token_counts, token_files)
+    collocations, exact_dedup, filter_audit, line_dedup, mixing, packing, page_text, quality, secret_scan, simhash,
+    token_counts, token_files)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +70,18 @@ def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Where credentials stand in each document."""
     return secret_scan.scan(table(spark, folder, "documents"))
+
+
+def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.mine(table(spark, folder, "documents"))
+
+
+def run_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page."""
+    return page_text.extract(table(spark, folder, "pages"))
+
+
+def run_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove, alone and after one another, in every order."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
