@@ -14,8 +14,11 @@ import re
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.llm.storage import materialize
@@ -26,9 +29,9 @@ LEAST_USES = 30
 #: One word in so many starts a chunk.
 TRIGGER = 16
 PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]+")
-#: Words with at least this share of all words; their pairs are spread over several tasks.
-HOT_SHARE = 0.005
-SPREAD = 32
+#: Size of the filters that keep rare phrases from being counted: 16 MB.
+FILTER_BITS = 1 << 27
+STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Groups in which a language's best phrases are found before they meet in one task.
 HEATS = 64
 
@@ -72,48 +75,102 @@ def word_counts(chunks: DataFrame) -> DataFrame:
             .groupBy("lang", "phrase").agg(F.sum("uses").alias("uses")))
 
 
-def _windows(chunks: DataFrame, hot: list[str]) -> DataFrame:
-    """(lang, uses, words, pair, salt): up to LONGEST words from each word that another follows.
+class Words:
+    """The words of a batch of chunks side by side, and which runs of them may be frequent."""
+
+    def __init__(self, batch: pa.RecordBatch, filters: list[np.ndarray]):
+        parts = pc.split_pattern(batch.column("chunk"), " ")
+        bounds = parts.offsets.to_numpy().astype(np.int64)
+        sizes, coded = np.diff(bounds), parts.flatten().dictionary_encode()
+        self.words = coded.dictionary
+        self.codes = coded.indices.to_numpy()
+        self.row = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(self.row)) - np.repeat(bounds[:-1] - bounds[0], sizes)
+        self.own = place < batch.column("own").to_numpy()[self.row]
+        self._behind = sizes[self.row] - place
+        langs = batch.column("lang").dictionary_encode()
+        of_word = _hashes(self.words)[self.codes]
+        of_lang = _hashes(langs.dictionary)[langs.indices.to_numpy()][self.row]
+        #: By length less one: whether a run of that many words starts here, and its hash.
+        self.may = [_passes(filters[0], of_word)]
+        self.hashes = [of_word + of_lang * STEP]
+        for size in range(2, LONGEST + 1):
+            run = self.may[-1] & _next(self.may[-1]) & (self._behind >= size)
+            self.hashes.append(self.hashes[-1] * STEP + _next(of_word, size - 1))
+            if size <= len(filters):
+                run &= _passes(filters[size - 1], self.hashes[-1])
+            self.may.append(run)
+
+
+def _hashes(texts: pa.Array) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(text, 42) for text in texts.to_pylist()), np.uint64, len(texts))
+
+
+def _next(values: np.ndarray, steps: int = 1) -> np.ndarray:
+    """The value so many places on; zero at the end."""
+    return np.concatenate([values[steps:], np.zeros(min(steps, len(values)), values.dtype)])
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes % np.uint64(FILTER_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    `pair` is a hash of the first two words. Pairs of hot words get a salt, so
-    that none of them has to be counted in a single task.
-    """
-    at = chunks.select("lang", "uses", "own", F.split("chunk", " ").alias("all"))
-    starts = F.expr(f"transform(sequence(1, least(own, size(all) - 1)), i -> slice(all, i, {LONGEST}))")
-    rows = at.where("size(all) > 1").select("lang", "uses", F.explode(starts).alias("words"))
-    one, two = F.col("words")[0], F.col("words")[1]
-    both = one.isin(hot) & two.isin(hot) if hot else F.lit(False)
-    salt = F.when(both, F.pmod(F.xxhash64("words"), F.lit(SPREAD)) + 1).otherwise(0)
-    return rows.select("lang", "uses", F.array_join("words", " ").alias("words"),
-                       F.xxhash64("lang", one, two).alias("pair"), salt.cast("int").alias("salt"))
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A bit for each `hash`, FILTER_BITS in all. This much reaches the driver at any size of the input."""
+    bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1  # Spark numbers bits from 1
+    rows = hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, part in rows:
+        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
 
-def _first_words(count: int) -> Column:
-    return F.substring_index("words", " ", count)
+
+def _frequent_runs(chunks: DataFrame, filters: list[np.ndarray], least: int) -> DataFrame:
+    """(hash) of runs one word longer than the last filter's that have at least `least` uses."""
+    shared = chunks.sparkSession.sparkContext.broadcast(filters)
+    size = len(filters)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "chunk"):
+            words = Words(batch, shared.value)
+            at = np.flatnonzero(words.may[size] & words.own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words.hashes[size][at].view(np.int64)), batch.column("uses").take(pa.array(words.row[at]))],
+                ["hash", "uses"])
+
+    return chunks.mapInArrow(run, "hash long, uses long").groupBy("hash").agg(
+        F.sum("uses").alias("uses")).where(F.col("uses") >= least).select("hash")
 
 
 def frequent_phrases(chunks: DataFrame, words: DataFrame, least: int = LEAST_USES) -> DataFrame:
     """(lang, phrase, uses) of phrases of 2 to LONGEST words with at least `least` uses.
 
-    A phrase is as rare as its rarest part. Occurrences are dealt out by their
-    first two words; where these are too rare the occurrence ends there, and
-    where the first three are, only the pair is counted. The hashes used for
-    this can only let too much through; the last count goes by the words.
+    A phrase is as rare as its rarest part. Words, pairs and triples are
+    therefore counted in turn, the latter two by their hashes, and each leaves a
+    filter of fixed size for the next. What the filters let through is then
+    counted by its words. Equal hashes and full filters can only let more
+    through, never lose a phrase.
     """
-    by_word = words.groupBy("phrase").agg(F.sum("uses").alias("uses"))
-    everything = words.agg(F.sum("uses")).first()[0] or 0
-    # At most 1 / HOT_SHARE words can have such a share.
-    hot = [row["phrase"] for row in by_word.where(F.col("uses") >= everything * HOT_SHARE).collect()]
-    by_pair, by_three = Window.partitionBy("pair", "salt"), Window.partitionBy("pair", "salt", "three")
-    rows = (_windows(chunks, hot).repartition("pair", "salt")
-            .withColumn("of_pair", F.sum("uses").over(by_pair)).where((F.col("of_pair") >= least) | (F.col("salt") > 0))
-            .withColumn("three", F.xxhash64(_first_words(3)))
-            .withColumn("of_three", F.sum("uses").over(by_three)))
-    longer = (F.col("of_three") >= least) | (F.col("salt") > 0)
-    phrases = F.array_distinct(F.when(longer, F.array(*(_first_words(n) for n in range(2, LONGEST + 1))))
-                               .otherwise(F.array(_first_words(2))))
-    return (rows.select("lang", "uses", F.explode(phrases).alias("phrase"))
-            .groupBy("lang", "phrase").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least))
+    filters = [hash_filter(words.where(F.col("uses") >= least).select(F.xxhash64("phrase").alias("hash")))]
+    while len(filters) < LONGEST - 1:
+        filters.append(hash_filter(_frequent_runs(chunks, filters, least)))
+    shared = chunks.sparkSession.sparkContext.broadcast(filters)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "chunk"):
+            found = Words(batch, shared.value)
+            for size in range(2, LONGEST + 1):
+                at = np.flatnonzero(found.may[size - 1] & found.own)
+                phrase = pc.binary_join_element_wise(
+                    *(found.words.take(pa.array(found.codes[at + n])) for n in range(size)), " ")
+                row = pa.array(found.row[at])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("lang").take(row), phrase, batch.column("uses").take(row)], ["lang", "phrase", "uses"])
+
+    return chunks.mapInArrow(run, "lang string, phrase string, uses long").groupBy("lang", "phrase").agg(
+        F.sum("uses").alias("uses")).where(F.col("uses") >= least)
 
 
 def scored(phrases: DataFrame, words: DataFrame, least: int = LEAST_USES) -> DataFrame:
