@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ LEAST_USES = 30
 #: One word in so many starts a chunk.
 TRIGGER = 16
 PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]+")
-#: Size of the filters that keep rare phrases from being counted: 16 MB.
-FILTER_BITS = 1 << 27
+#: Filters that keep rare phrases from being counted have this many bits an entry, and at most 32 MB.
+ENTRY_BITS, MOST_BITS = 16, 1 << 28
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Groups in which a language's best phrases are found before they meet in one task.
 HEATS = 64
@@ -112,29 +113,30 @@ def _next(values: np.ndarray, steps: int = 1) -> np.ndarray:
 
 
 def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes % np.uint64(FILTER_BITS)
+    at = hashes & np.uint64(8 * len(bits) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def hash_filter(hashes: DataFrame) -> np.ndarray:
-    """A bit for each `hash`, FILTER_BITS in all. This much reaches the driver at any size of the input."""
-    bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1  # Spark numbers bits from 1
-    rows = hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+def hash_filter(hashes: DataFrame) -> Broadcast:
+    """Bits for a table of `hash`, their number a power of two; at most MOST_BITS / 8 bytes reach the driver."""
+    stored = materialize(hashes, "phrase-filter")
+    size = min(MOST_BITS, max(1 << 15, 1 << (ENTRY_BITS * stored.count()).bit_length()))
+    bit = F.pmod("hash", F.lit(size)) + 1  # Spark numbers bits from 1
+    rows = stored.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits = np.zeros(size // 8, np.uint8)
     for bucket, part in rows:
         bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return bits
+    return hashes.sparkSession.sparkContext.broadcast(bits)
 
 
-def _frequent_runs(chunks: DataFrame, filters: list[np.ndarray], least: int) -> DataFrame:
+def _frequent_runs(chunks: DataFrame, filters: list[Broadcast], least: int) -> DataFrame:
     """(hash) of runs one word longer than the last filter's that have at least `least` uses."""
-    shared = chunks.sparkSession.sparkContext.broadcast(filters)
     size = len(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "chunk"):
-            words = Words(batch, shared.value)
+            words = Words(batch, [part.value for part in filters])
             at = np.flatnonzero(words.may[size] & words.own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.hashes[size][at].view(np.int64)), batch.column("uses").take(pa.array(words.row[at]))],
@@ -149,18 +151,17 @@ def frequent_phrases(chunks: DataFrame, words: DataFrame, least: int = LEAST_USE
 
     A phrase is as rare as its rarest part. Words, pairs and triples are
     therefore counted in turn, the latter two by their hashes, and each leaves a
-    filter of fixed size for the next. What the filters let through is then
+    filter of bounded size for the next. What the filters let through is then
     counted by its words. Equal hashes and full filters can only let more
     through, never lose a phrase.
     """
     filters = [hash_filter(words.where(F.col("uses") >= least).select(F.xxhash64("phrase").alias("hash")))]
     while len(filters) < LONGEST - 1:
         filters.append(hash_filter(_frequent_runs(chunks, filters, least)))
-    shared = chunks.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "chunk"):
-            found = Words(batch, shared.value)
+            found = Words(batch, [part.value for part in filters])
             for size in range(2, LONGEST + 1):
                 at = np.flatnonzero(found.may[size - 1] & found.own)
                 phrase = pc.binary_join_element_wise(
