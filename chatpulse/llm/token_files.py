@@ -36,14 +36,16 @@ BLOCK = 256
 READ_ROWS = 1000
 
 
-def _byte_table() -> np.ndarray:
-    table = np.arange(256, dtype=np.uint32)
+def _tables() -> tuple[np.ndarray, np.ndarray]:
+    """What the low bits of a checksum state become over one byte, and over two."""
+    one = np.arange(256, dtype=np.uint32)
     for _ in range(8):
-        table = np.where(table & 1, table >> 1 ^ np.uint32(CASTAGNOLI), table >> 1).astype(np.uint32)
-    return table
+        one = np.where(one & 1, one >> 1 ^ np.uint32(CASTAGNOLI), one >> 1).astype(np.uint32)
+    first = one[np.arange(1 << 16) & 0xFF] ^ np.arange(1 << 16, dtype=np.uint32) >> 8
+    return one, one[first & 0xFF] ^ first >> 8
 
 
-TABLE = _byte_table()
+TABLE, PAIRS = _tables()
 
 
 def _shift_tables(count: int) -> np.ndarray:
@@ -60,17 +62,23 @@ OVER_BLOCK = _shift_tables(BLOCK)
 def crc32c(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """CRC-32C of each run data[bounds[i]:bounds[i + 1]] of bytes.
 
-    Whole blocks of all runs go through the byte table side by side, then the
-    blocks of each run are joined, and the bytes after the last block follow.
+    Runs are filled up with leading zeros to whole blocks, which leave a state
+    of zero as it is. All blocks then advance together, two bytes a step, and
+    the blocks of each run are joined. The first state of all ones is the same
+    as a zero state with the first four bytes inverted.
     """
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    blocks = sizes // BLOCK
+    sizes = np.diff(bounds)
+    blocks = -(-sizes // BLOCK)
     first = np.cumsum(blocks) - blocks
-    begins = np.repeat(starts - first * BLOCK, blocks) + np.arange(blocks.sum()) * BLOCK
-    partial = np.zeros(len(begins), np.uint32)
-    for i in range(BLOCK):
-        partial = TABLE[(partial ^ data[begins + i]) & 0xFF] ^ partial >> 8
-    states = np.full(len(sizes), 0xFFFFFFFF, np.uint32)
+    padded = np.zeros(int(blocks.sum()) * BLOCK, np.uint8)
+    starts = (first + blocks) * BLOCK - sizes
+    for at, low, high in zip(starts.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        padded[at:at + high - low] = data[low:high]
+        padded[at:at + min(high - low, 4)] ^= 0xFF
+    partial = np.zeros(len(padded) // BLOCK, np.uint32)
+    for pair in np.ascontiguousarray(padded.view("<u2").reshape(-1, BLOCK // 2).T):
+        partial = PAIRS[(partial & 0xFFFF) ^ pair] ^ partial >> 16
+    states = np.zeros(len(sizes), np.uint32)
     for i in range(int(blocks.max(initial=0))):
         on = np.flatnonzero(blocks > i)
         old = states[on]
@@ -78,11 +86,8 @@ def crc32c(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         for byte in (1, 2, 3):
             moved = moved ^ OVER_BLOCK[byte][old >> 8 * byte & 0xFF]
         states[on] = moved ^ partial[first[on] + i]
-    for i in range(int((sizes % BLOCK).max(initial=0))):
-        on = np.flatnonzero(sizes % BLOCK > i)
-        old = states[on]
-        states[on] = TABLE[(old ^ data[starts[on] + blocks[on] * BLOCK + i]) & 0xFF] ^ old >> 8
-    return states ^ np.uint32(0xFFFFFFFF)
+    unused = np.uint32(0xFFFFFFFF) >> (8 * np.minimum(sizes, 3)).astype(np.uint32)  # of runs shorter than a state
+    return states ^ np.where(sizes < 4, unused, np.uint32(0)) ^ np.uint32(0xFFFFFFFF)
 
 
 def masked(checksums: np.ndarray) -> np.ndarray:
