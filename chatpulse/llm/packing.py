@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.llm.storage import materialize
-from chatpulse.llm.token_ids import text_encoder, text_slices
+from chatpulse.llm.token_ids import slices, text_encoder, text_slices
 
 SEQUENCE = 1024
 END_ID = 0
+#: Token ids cut at once; a longer document is cut alone.
+SLICE_IDS = 1 << 20
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +74,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _cut(batch, length, with_ids)
+            for part in slices(batch, np.diff(batch.column("ids").offsets.to_numpy()), SLICE_IDS):
+                yield _cut(part, length, with_ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, "
@@ -80,11 +83,12 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
     return placed.mapInArrow(run, schema + (", ids array<int>" if with_ids else ""))
 
 
-def _cut(batch: pa.RecordBatch, length: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+def _cut(batch: pa.RecordBatch, length: int, with_ids: bool) -> pa.RecordBatch:
     """Cuts each document of a batch at the multiples of `length` in the stream."""
     lists = batch.column("ids")
     bounds = lists.offsets.to_numpy().astype(np.int64)
-    ids = lists.values.to_numpy()
+    bounds -= bounds[0]
+    ids = lists.flatten()
     sizes, place = np.diff(bounds), batch.column("place").to_numpy()
     first = place // length
     pieces = (place + sizes - 1) // length - first + 1
@@ -94,16 +98,16 @@ def _cut(batch: pa.RecordBatch, length: int, with_ids: bool) -> Iterator[pa.Reco
     stop = np.minimum((sequence + 1) * length, (place + sizes)[row])
     low = bounds[row] + begin - place[row]
     high = low + stop - begin
-    view = memoryview(np.ascontiguousarray(ids)).cast("B")
+    view = memoryview(ids.to_numpy()).cast("B")
     sums = [zlib.crc32(view[4 * a:4 * b]) for a, b in zip(low.tolist(), high.tolist())]
     columns = [batch.column("doc_id").take(pa.array(row)), begin - place[row], stop - begin,
                np.array(sums, np.int64), sizes[row], sequence, begin - sequence * length]
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     if with_ids:  # pieces follow each other without a gap
         columns.append(pa.ListArray.from_arrays(
-            pa.array(np.append(low, bounds[-1]), pa.int32()), lists.values))
+            pa.array(np.append(low, bounds[-1]), pa.int32()), ids))
         names.append("ids")
-    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ joined ids of its pieces.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,9 @@ from tokenizers import Tokenizer
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 4 << 20
 #: Bytes of pieces and their values that a worker keeps.
-KEPT_BYTES = 64 << 20
+KEPT_BYTES = 32 << 20
+#: How byte-level vocabularies write a space.
+SPACE_LETTER = "\u0120"
 #: A space before more white space, where cutting at the space could change a token.
 RUN_OF_SPACE = r" [\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 
@@ -32,16 +34,22 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cuts a record batch so that the `sizes` of each part's rows add up to at most `most`, or it has one row."""
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cuts record batches so that each holds at most SLICE_BYTES of text, or one row."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        yield from slices(batch, sizes, SLICE_BYTES)
 
 
 class PieceStore:
@@ -92,12 +100,26 @@ class TextEncoder:
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._store = PieceStore(self._encode, "<u4")
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._opens = np.zeros(self.vocabulary, bool)
+        self._opens[[number for token, number in self._tokenizer.get_vocab().items() if token[0] == SPACE_LETTER]] = True
 
     def _encode(self, pieces: list[str]) -> Iterator[bytes]:
         for start in range(0, len(pieces), 10_000):
-            for encoding in self._tokenizer.encode_batch_fast(
-                    pieces[start:start + 10_000], add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+            part = pieces[start:start + 10_000]
+            spaced = [len(piece) > 1 and piece[0] == " " for piece in part]
+            # Pieces that start with a space go through the library as one text; a space opens each one's first token.
+            ids = self._ids(["".join(compress(part, spaced))])[0]
+            edges = [*np.flatnonzero(self._opens[ids]).tolist(), len(ids)]
+            if len(edges) != sum(spaced) + 1:
+                raise ValueError("the tokenizer joins tokens across spaces")
+            found = memoryview(ids).cast("B")
+            joined = (found[4 * low:4 * high] for low, high in pairwise(edges))
+            alone = iter(self._ids([piece for piece, is_spaced in zip(part, spaced) if not is_spaced]))
+            for is_spaced in spaced:
+                yield next(joined) if is_spaced else next(alone).tobytes()
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, bounds): text i has ids[bounds[i]:bounds[i + 1]]; null counts as empty."""
