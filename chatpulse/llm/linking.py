@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.llm.storage import materialize
 
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Distributed union-find over `edges` (a, b): (node, component).
 
@@ -54,23 +55,23 @@ def _all_at_roots(links: DataFrame) -> bool:
 def link_members(members: DataFrame, values: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
     """Components of nodes that share a bucket and have values that are alike.
 
-    `members` has (bucket, node), both integers, and `values` (node, value);
-    `alike` is a symmetric condition on two values. It is checked inside the
+    `members` has (bucket, node), both integers, for buckets of several nodes
+    (see `shared_buckets`), and `values` (node, value); both are read several
+    times, so pass stored tables. `alike` is a symmetric condition on two values. It is checked inside the
     joins, so that only links leave them. Returns (node, component) for linked
     nodes.
     """
-    rows = materialize(shared_buckets(members).withColumn("component", F.col("node")), "buckets")
-    links = materialize(_hub_links(rows, values, alike), "links")
+    links = materialize(_hub_links(members, values, alike), "links")
     components = materialize(connected_components(links), "components")
-    links = materialize(links.union(_cross_links(_unsettled(rows, components), values, alike)), "links")
+    links = materialize(links.union(_cross_links(_unsettled(members, components), values, alike)), "links")
     return materialize(connected_components(links), "components")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows of buckets that hold more than one node."""
-    shared = members.groupBy("bucket").agg(
-        F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return members.join(shared.select("bucket"), "bucket").distinct()
+    """The rows of buckets that hold more than one node, with one shuffle."""
+    bucket = Window.partitionBy("bucket")
+    return (members.withColumns({"first": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
+            .where("first < last").drop("first", "last"))
 
 
 def _hub_links(rows: DataFrame, values: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:

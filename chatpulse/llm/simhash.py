@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.linking import link_members
+from chatpulse.llm.linking import link_members, shared_buckets
 from chatpulse.llm.storage import materialize
 
 BITS = 64
@@ -87,12 +87,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> D
     empty result.
     """
     prints = materialize(fingerprints(docs, words), "simhash")
-    distinct = prints.select("fingerprint").distinct()
+    # Each fingerprint grows to many index entries, so they are spread over all tasks first.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
     members = distinct.select(
         F.explode(wildcard_keys(F.col("fingerprint"), max_distance)).alias("bucket"),
         F.col("fingerprint").alias("node"))
     groups = link_members(
-        members, distinct.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("value")),
+        materialize(shared_buckets(members), "simhash-index"), distinct.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("value")),
         lambda one, two: F.bit_count(one.bitwiseXOR(two)) <= max_distance)
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     placed = classes.join(groups, classes["fingerprint"] == groups["node"], "left").select(
