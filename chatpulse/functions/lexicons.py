@@ -33,16 +33,19 @@ class Lexicons:
     slang: tuple[tuple[str, str], ...] = ()
 
 
-def _collect_entries(entries: DataFrame) -> dict[str, list[tuple[int, str, str]]]:
-    """All usable entries by lexicon, in priority order; one bounded collect."""
+def _collect_entries(entries: DataFrame, *more: str) -> dict[str, list[tuple]]:
+    """All usable entries by lexicon, in priority order; one bounded collect.
+
+    An entry is (priority, term, replacement) and the columns `more`.
+    """
     rows = entries.where(F.col("lexicon").isin(GAMER, TEENCODE, SLANG)
                          & F.col("term").isNotNull() & F.col("replacement").isNotNull()) \
-        .select("lexicon", "priority", "term", "replacement")
+        .select("lexicon", "priority", "term", "replacement", *more)
     # Fetch one row more than allowed: proof of the bound without a second job.
     fetched = rows.limit(3 * MAX_TERMS + 1).collect()
-    by_name: dict[str, list[tuple[int, str, str]]] = {GAMER: [], TEENCODE: [], SLANG: []}
+    by_name: dict[str, list[tuple]] = {GAMER: [], TEENCODE: [], SLANG: []}
     for r in fetched:
-        by_name[r["lexicon"]].append((r["priority"], r["term"], r["replacement"]))
+        by_name[r["lexicon"]].append(tuple(r)[1:])
     for name, items in by_name.items():
         if len(items) > MAX_TERMS or len(fetched) > 3 * MAX_TERMS:
             raise ValueError(f"lexicon {name!r} exceeds {MAX_TERMS} entries; too large to inline")
@@ -66,3 +69,15 @@ def load_lexicons(entries: DataFrame) -> Lexicons:
         teencode=ordered_mapping(by_name[TEENCODE]),
         slang=tuple(ordered_mapping(by_name[SLANG]).items()),
     )
+
+
+def acting_entries(entries: DataFrame) -> dict[str, list[tuple[int, str, str]]]:
+    """By lexicon, (entry_id, term, replacement) of the entry that acts for each term.
+
+    Of several entries for a term the last one acts, in the place of the first.
+    """
+    out = {}
+    for name, items in _collect_entries(entries, "entry_id").items():
+        acting = {term: (entry_id, term, replacement) for _, term, replacement, entry_id in items}
+        out[name] = list(acting.values())
+    return out

@@ -6,23 +6,31 @@ worker and no collection of scores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once per row.
+
+    A column that a lambda refers to is otherwise computed again for each element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def log_sum_exp(logits: Column) -> Column:
     """ln(sum(exp(x - max))) + max, computed stably."""
-    m = F.array_max(logits)
-    total = F.aggregate(logits, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
-    return F.log(total) + m
+    return once(F.array_max(logits), lambda m: F.log(F.aggregate(
+        logits, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))) + m)
 
 
 def softmax(logits: Column) -> Column:
     """exp(x_i - max) / sum_j exp(x_j - max), in the logits' order."""
-    m = F.array_max(logits)
-    exps = F.transform(logits, lambda x: F.exp(x - m))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(exps, lambda x: x / total)
+    exps = once(F.array_max(logits), lambda m: F.transform(logits, lambda x: F.exp(x - m)))
+    return once(exps, lambda parts: once(
+        F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + x), lambda total: F.transform(parts, lambda x: x / total)))
 
 
 def argmax(logits: Column) -> Column:
@@ -54,5 +62,4 @@ def masked_mean(vectors: Column, mask: Column, floor: float = 1e-9) -> Column:
     sums = F.aggregate(F.filter(weighted, lambda v: v.isNotNull()), zeros,
                        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + F.coalesce(b, F.lit(0.0))))
     weight = F.aggregate(mask, F.lit(0.0), lambda acc, m: acc + F.coalesce(m, F.lit(0)).cast("double"))
-    denom = F.greatest(weight, F.lit(floor))
-    return F.transform(sums, lambda s: (s / denom).cast("float"))
+    return once(F.greatest(weight, F.lit(floor)), lambda denom: F.transform(sums, lambda s: (s / denom).cast("float")))

@@ -142,20 +142,26 @@ def tokens(c: Column) -> Column:
     return F.filter(F.split(squeeze_spaces(c), " "), lambda w: w != "")
 
 
-def _map_literal(mapping: Mapping[str, str]) -> Column:
-    if not mapping:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+def look_up(word: Column, mapping: Mapping[str, object]) -> Column:
+    """The value of a word in a literal mapping, or NULL.
+
+    Spark searches a map key by key, so the words are grouped by their first
+    character and only those of one group are compared.
+    """
+    groups: dict[str, list[Column]] = {}
+    for key, value in mapping.items():
+        groups.setdefault(key[:1], []).extend((F.lit(key), F.lit(value)))
+    if not groups:
+        return F.lit(None)
+    nested = F.create_map(*[x for first, pairs in groups.items() for x in (F.lit(first), F.create_map(*pairs))])
+    return F.try_element_at(F.try_element_at(nested, F.left(word, F.lit(1))), word)
 
 
 def map_tokens(c: Column, mapping: Mapping[str, str], lower_lookup: bool) -> Column:
     """Replace whole tokens found in `mapping` (looked up lower-cased when
     `lower_lookup`), keep the rest, and join with single spaces."""
-    lookup = _map_literal(mapping)
-
     def one(w: Column) -> Column:
-        key = F.lower(w) if lower_lookup else w
-        return F.coalesce(F.try_element_at(lookup, key), w)
+        return F.coalesce(look_up(F.lower(w) if lower_lookup else w, mapping), w)
 
     return F.array_join(F.transform(tokens(c), one), " ")
 
@@ -192,13 +198,13 @@ def _quote_char(ch: str) -> str:
     return "\\x{%X}" % ord(ch)
 
 
-def _java_replacement(text: str) -> str:
+def java_replacement(text: str) -> str:
     return text.replace("\\", "\\\\").replace("$", "\\$")
 
 
 def slang_rule_patterns(slang: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
     """(Java pattern, replacement) per slang term, in lexicon order."""
-    return [(slang_pattern(term), _java_replacement(tag)) for term, tag in slang if term]
+    return [(slang_pattern(term), java_replacement(tag)) for term, tag in slang if term]
 
 
 def _norm_word(word: str) -> str:
@@ -244,7 +250,7 @@ def slang_passes(slang: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
         else:
             blocks.append([(term, tag)])
     return [("(?iu)" + any_of([slang_pattern(t).removeprefix("(?iu)") for t, _ in block]),
-             _java_replacement(block[0][1])) for block in blocks]
+             java_replacement(block[0][1])) for block in blocks]
 
 
 def tag_slang(c: Column, slang: Sequence[tuple[str, str]]) -> Column:

@@ -97,6 +97,39 @@ def topic_alert_summary(alerts: DataFrame, keys: tuple[str, ...] = ("topic",)) -
         F.max("value").alias("max_value"))
 
 
+#: Largest threshold that a dashboard user can set; the smallest is 0.
+THRESHOLD_LIMITS = {"S1": 100, "S2": 1, "S3": 50, "S4": 1, "S5": 50, "S6": 50}
+
+
+def threshold_curve(signals: DataFrame) -> DataFrame:
+    """Alerting windows of each topic at every threshold worth setting.
+
+    Thresholds are the values that a signal takes in the topic's windows,
+    within the limits, and its default. Windows are first counted by value;
+    running over the values from the top then gives the windows above each, so
+    windows never meet thresholds in a join.
+    """
+    exact = "decimal(18,4)"
+    values = F.array(*(F.struct(F.lit(name).alias("signal"), F.col(_SIGNAL_COLUMN[name]).cast(exact).alias("value"))
+                       for name in SIGNAL_NAMES))
+    counts = signals.select("topic", F.inline(values)).groupBy("topic", "signal", "value").agg(
+        F.count(F.lit(1)).alias("windows"))
+    defaults = F.array(*(F.struct(F.lit(name).alias("signal"), F.lit(DEFAULT_THRESHOLDS[name]).cast(exact).alias("value"))
+                         for name in SIGNAL_NAMES))
+    preset = signals.select("topic").distinct().select("topic", F.inline(defaults), F.lit(0).cast("bigint").alias("windows"))
+    points = counts.withColumn("is_default", F.lit(False)).union(preset.withColumn("is_default", F.lit(True))).groupBy(
+        "topic", "signal", "value").agg(F.sum("windows").alias("here"), F.max("is_default").alias("is_default"))
+    curve = Window.partitionBy("topic", "signal").orderBy(F.desc("value"))
+    running = points.withColumns({
+        "alerts": F.sum("here").over(curve) - F.col("here"),
+        "windows": F.sum("here").over(Window.partitionBy("topic", "signal"))})
+    limit = F.lit(None)
+    for name, most in THRESHOLD_LIMITS.items():
+        limit = F.when(F.col("signal") == name, F.lit(most)).otherwise(limit)
+    return running.where(F.col("is_default") | F.col("value").between(F.lit(0), limit)).select(
+        "topic", "signal", F.col("value").cast("decimal(9,4)").alias("threshold"), "windows", "alerts", "is_default")
+
+
 EPISODE_KINDS = {"S5": "toxic_wave", "S6": "highlight"}
 
 
@@ -211,3 +244,20 @@ FROM runs GROUP BY topic, signal, kind, run
 
 (THRESHOLD_ALERTS_SQL, TOPIC_ALERT_SUMMARY_SQL, RECENT_SIGNALS_SQL, ALERT_EPISODES_SQL,
  VIDEO_ALERT_SUMMARY_SQL) = _sql_defs()
+
+def _threshold_curve_sql() -> str:
+    from chatpulse.operators.signals import WINDOWED_SIGNALS_SQL
+
+    values = " UNION ALL ".join(
+        f"SELECT topic, '{name}' AS signal, CAST({column} AS DECIMAL(18,4)) AS v, {THRESHOLD_LIMITS[name]} AS most, "
+        f"CAST({DEFAULT_THRESHOLDS[name]} AS DECIMAL(18,4)) AS d FROM w" for name, column in _SIGNAL_COLUMN.items())
+    return f"""
+WITH w AS ({WINDOWED_SIGNALS_SQL}), s AS ({values}),
+t AS (SELECT DISTINCT topic, signal, v AS threshold, d FROM s WHERE v BETWEEN 0 AND most
+      UNION SELECT DISTINCT topic, signal, d, d FROM s)
+SELECT t.topic, t.signal, CAST(t.threshold AS DECIMAL(9,4)), count(*), count(*) FILTER (s.v > t.threshold), t.threshold = t.d
+FROM t JOIN s ON s.topic = t.topic AND s.signal = t.signal GROUP BY t.topic, t.signal, t.threshold, t.d
+"""
+
+
+THRESHOLD_CURVE_SQL = _threshold_curve_sql()

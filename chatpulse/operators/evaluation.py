@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.columns import normalize_label
 from chatpulse.functions.model_math import argmax, focal_loss, log_prob_at, softmax
+from chatpulse.schemas import FALLBACK_LABELS
 
 
 def class_counts(labels: DataFrame) -> DataFrame:
@@ -35,15 +36,59 @@ def class_probabilities(outputs: DataFrame, labels: DataFrame) -> DataFrame:
                          F.when(F.col("usable"), softmax(F.col("logits"))).alias("probs"))
 
 
-def top_label(outputs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Most probable class, its label and its softmax confidence."""
-    scored = with_usable_logits(outputs.select("output_id", "model", "logits"), labels)
+def top_label(outputs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
+    """Most probable class, its label and its softmax confidence, with the columns `keep`."""
+    scored = with_usable_logits(outputs.select("output_id", "model", "logits", *keep), labels)
     idx = F.when(F.col("usable"), argmax(F.col("logits")))
     conf = F.when(F.col("usable"), F.exp(log_prob_at(F.col("logits"), argmax(F.col("logits")))))
-    picked = scored.select("output_id", "model", idx.alias("class_index"), conf.alias("confidence"))
+    picked = scored.select("output_id", "model", idx.alias("class_index"), conf.alias("confidence"), *keep)
     named = picked.join(labels.select("model", "class_index", "label"),
                         ["model", "class_index"], "left")
-    return named.select("output_id", "model", "class_index", "label", "confidence")
+    return named.select("output_id", "model", "class_index", "label", "confidence", *keep)
+
+
+#: The model behind each label column of a message.
+LABEL_MODELS = {"toxicity": "toxicity_v1", "emotion": "emotion_v1", "interaction_type": "interaction_v1"}
+
+
+def _message_texts(messages: DataFrame) -> DataFrame:
+    """(row_no, message), once per row_no; stored repeats are copies."""
+    return messages.groupBy("row_no").agg(F.first("message").alias("message"))
+
+
+def label_from_outputs(outputs: DataFrame, labels: DataFrame, messages: DataFrame,
+                       on_error: str = "fallback") -> DataFrame:
+    """One row per scored message with the newest label of each model.
+
+    A model whose newest output gives no label has failed: the message gets its
+    fallback label and `inference_failed`, or, with `on_error="fail"`, the job
+    fails. A model without an output for the message gives a null label.
+    """
+    newest = F.max_by("logits", "output_id").alias("logits")
+    latest = outputs.groupBy("row_no", "model").agg(F.max("output_id").alias("output_id"), newest)
+    label = normalize_label("label")
+    if on_error == "fail":
+        scored = F.col("model").isin(*LABEL_MODELS.values())
+        label = F.when(scored & label.isNull(), F.raise_error(F.format_string(
+            "model %s gave no label in output %s", "model", "output_id")).cast("string")).otherwise(label)
+    named = top_label(latest, labels, "row_no").select("row_no", "model", label.alias("label"))
+    found = named.groupBy("row_no").agg(*(
+        F.max(F.when(F.col("model") == model, F.struct(F.col("label")))).alias(column)
+        for column, model in LABEL_MODELS.items()))
+    failed = [F.col(column).isNotNull() & F.col(column)["label"].isNull() for column in LABEL_MODELS]
+    chosen = [F.when(fail, F.lit(FALLBACK_LABELS[column])).otherwise(F.col(column)["label"]).alias(column)
+              for column, fail in zip(LABEL_MODELS, failed)]
+    return found.join(_message_texts(messages), "row_no", "left").select(
+        "row_no", "message", *chosen, (failed[0] | failed[1] | failed[2]).alias("inference_failed"))
+
+
+def misclassified_messages(outputs: DataFrame, labels: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every stored prediction that differs from the true label, with the message and its confidence."""
+    truth = normalize_label("true_label")
+    wrong = (top_label(outputs, labels, "row_no", "true_label")
+             .where(truth.isNotNull() & F.col("label").isNotNull() & (truth != F.col("label"))))
+    return wrong.join(_message_texts(messages), "row_no", "left").select(
+        "output_id", "model", "row_no", "message", truth.alias("truth"), F.col("label").alias("prediction"), "confidence")
 
 
 def decode_labels(outputs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -228,3 +273,22 @@ SELECT output_id, model,
          / greatest(coalesce(list_sum(attention_mask), 0), 1e-9) AS FLOAT)) AS embedding
 FROM model_outputs
 """
+
+LABEL_FROM_OUTPUTS_SQL = f"""
+WITH top AS ({TOP_LABEL_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY row_no, model ORDER BY output_id DESC) AS place FROM model_outputs),
+n AS (SELECT o.row_no, o.model, lower(trim(top.label, E' \\t\\n')) AS label FROM o JOIN top USING (output_id) WHERE place = 1),
+m AS (SELECT row_no, any_value(message) AS message FROM labeled_messages GROUP BY row_no)
+SELECT row_no, message,
+       max(coalesce(label, 'unknown')) FILTER (model = 'toxicity_v1'), max(coalesce(label, 'neutral')) FILTER (model = 'emotion_v1'),
+       max(coalesce(label, 'other')) FILTER (model = 'interaction_v1'),
+       coalesce(bool_or(label IS NULL) FILTER (model IN ('toxicity_v1', 'emotion_v1', 'interaction_v1')), false)
+FROM n LEFT JOIN m USING (row_no) GROUP BY row_no, message
+"""
+
+MISCLASSIFIED_MESSAGES_SQL = f"""
+WITH top AS ({TOP_LABEL_SQL}), m AS (SELECT row_no, any_value(message) AS message FROM labeled_messages GROUP BY row_no),
+o AS (SELECT *, lower(trim(true_label, E' \\t\\n')) AS truth FROM model_outputs)
+SELECT o.output_id, o.model, o.row_no, m.message, truth, top.label, top.confidence
+FROM o JOIN top USING (output_id) LEFT JOIN m ON m.row_no = o.row_no WHERE truth <> top.label
+"""

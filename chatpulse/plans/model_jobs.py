@@ -66,6 +66,16 @@ def run_prediction_loss(spark: SparkSession, base: str) -> DataFrame:
                                       alpha=0.2, gamma=2.0)
 
 
+def run_label_from_outputs(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.label_from_outputs(outputs(spark, base), vocabulary(spark, base),
+                                         read_table(spark, base, "labeled_messages"))
+
+
+def run_misclassified_messages(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.misclassified_messages(outputs(spark, base), vocabulary(spark, base),
+                                             read_table(spark, base, "labeled_messages"))
+
+
 # --- training and inference jobs -------------------------------------------
 
 def run_train_classifier(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatpulse.operators import alerts, dashboard, signals
+from chatpulse.operators import alerts, audience, dashboard, signals
+from chatpulse.operators.lexicon_usage import lexicon_usage
 from chatpulse.sources.snapshots import read_snapshots
 from chatpulse.sources.tables import read_table
 
@@ -96,3 +97,19 @@ def run_latest_signals(spark: SparkSession, base: str) -> DataFrame:
 
 def run_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.dashboard_refresh(run_read_snapshots(spark, base), n=60)
+
+
+def run_threshold_curve(spark: SparkSession, base: str) -> DataFrame:
+    return alerts.threshold_curve(run_windowed_signals(spark, base))
+
+
+def run_audience_retention(spark: SparkSession, base: str) -> DataFrame:
+    return audience.audience_retention(history(spark, base))
+
+
+def run_broadcast_recap(spark: SparkSession, base: str) -> DataFrame:
+    return audience.broadcast_recap(history(spark, base))
+
+
+def run_lexicon_usage(spark: SparkSession, base: str) -> DataFrame:
+    return lexicon_usage(history(spark, base), read_table(spark, base, "lexicon_entries"))

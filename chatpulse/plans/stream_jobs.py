@@ -141,6 +141,13 @@ def run_write_latest(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_latest(spark, f"{out}/latest")
 
 
+def run_publish_live_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    out = run_folder(spark, "publish_live_snapshots")
+    history = history_stream(spark, base, "chat_history.parquet")
+    jobs.run_until_done(jobs.start_live_snapshots(history, f"{out}/latest", f"{out}/checkpoint", seconds=60))
+    return tables.parse_latest(tables.read_latest(spark, f"{out}/latest"))
+
+
 def run_signal_history_backfill(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "signal_history_backfill")
     hourly = signals.hourly_signals(read_table(spark, base, "chat_history"))
@@ -169,12 +176,16 @@ def _stream_sql():
              f"timezone('UTC', ingested_at) AS ingested_at FROM ({_DEDUP_HISTORY_SQL}) h")
     history = ("SELECT id, video_id, author, message, timezone('UTC', \"timestamp\") AS \"timestamp\", "
                "platform, emotion, toxicity, interaction_type FROM chat_history")
+    snapshots = (f"SELECT 'live_signals_' || topic, window_start, strftime(window_start, '%H:%M:%S'), total_messages, "
+                 f"s1_chat_load, s2_tech_health, s3_demand_pressure, s4_backseat_pressure, s5_toxic_pressure, "
+                 f"s6_engagement_heat FROM ({WINDOWED_SIGNALS_SQL}) "
+                 f"QUALIFY row_number() OVER (PARTITION BY topic ORDER BY window_start DESC) = 1")
     signal_history = (f"SELECT topic, window_start, window_end, total_messages, s1_chat_load, "
                       f"s2_tech_health, s3_demand_pressure, s4_backseat_pressure, "
                       f"s5_toxic_pressure, s6_engagement_heat FROM ({WINDOWED_SIGNALS_SQL})")
     backfill = (f"SELECT CAST(window_start AS DATE) AS day, * FROM ({HOURLY_SIGNALS_SQL})")
-    return deduped_windows, dedup, history, signal_history, backfill
+    return deduped_windows, dedup, history, signal_history, backfill, snapshots
 
 
 (HISTORY_SIGNAL_STREAM_SQL, DEDUP_STREAM_SQL, WRITE_HISTORY_SQL, WRITE_SIGNAL_HISTORY_SQL,
- SIGNAL_HISTORY_BACKFILL_SQL) = _stream_sql()
+ SIGNAL_HISTORY_BACKFILL_SQL, LIVE_SNAPSHOTS_SQL) = _stream_sql()

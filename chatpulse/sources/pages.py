@@ -54,6 +54,29 @@ def page_records(pages: DataFrame) -> DataFrame:
         .select("message_id", "key", "value")
 
 
+#: Tasks over which the chat of one video is dealt when it goes out to its topics.
+VIDEO_SPREAD = 16
+
+
+def chat_for_topics(pages: DataFrame, followed: DataFrame) -> DataFrame:
+    """Chat messages of the followed videos, once for each topic that follows.
+
+    `followed` has (topic, video_id). Of a message's copies, on repeated pages
+    or on several videos of a topic, the one from the smallest page stays, then
+    the first on it. A busy video's messages are dealt over several tasks, and
+    its topics are repeated there.
+    """
+    place = F.struct("page_id", "item_pos")
+    item = F.struct("page_id", "item_pos", "video_id", "author", "message", F.col("fetched_at").alias("timestamp"), "platform")
+    share = F.pmod(F.xxhash64("message_id"), F.lit(VIDEO_SPREAD))
+    chat = (flatten_chat_pages(pages).groupBy("video_id", "message_id").agg(F.min_by(item, place).alias("item"))
+            .withColumn("share", share))
+    topics = followed.withColumn("share", F.explode(F.expr(f"sequence(0L, {VIDEO_SPREAD - 1}L)")))
+    return (chat.join(topics, ["video_id", "share"]).groupBy("topic", "message_id").agg(
+        F.min_by("item", F.struct("item.page_id", "item.item_pos")).alias("item"))
+        .select("topic", "message_id", "item.*").drop("page_id", "item_pos"))
+
+
 # --- The same results as DuckDB SQL, for tests ----------------------------
 
 def _item(path: str) -> str:
@@ -79,3 +102,16 @@ WHERE coalesce(json_type({_item('.id')}), 'NULL') <> 'NULL'
   AND coalesce(json_type({_item('.snippet')}), 'NULL') <> 'NULL'
   AND coalesce(json_type({_item('.authorDetails')}), 'NULL') <> 'NULL'
 """
+
+
+def _follow_links_sql() -> str:
+    """Items for each topic whose active links (a table `followed`) lead to the page's video."""
+    return f"""
+SELECT topic, message_id, video_id, author, message, fetched_at, platform FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, message_id ORDER BY page_id, item_pos) AS copy
+  FROM ({FLATTEN_CHAT_PAGES_SQL}) JOIN (SELECT DISTINCT topic, video_id FROM followed) USING (video_id))
+WHERE copy = 1
+"""
+
+
+FOLLOWED_CHAT_SQL = _follow_links_sql()

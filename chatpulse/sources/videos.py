@@ -114,6 +114,11 @@ def link_chat_status(links: DataFrame, responses: DataFrame) -> DataFrame:
         "live_chat_id")
 
 
+def followed_videos(links: DataFrame, responses: DataFrame) -> DataFrame:
+    """(topic, video_id), once each, of the links that lead to an active live chat."""
+    return link_chat_status(links, responses).where("status = 'active'").select("topic", "video_id").distinct()
+
+
 # --- The same results as DuckDB SQL, for tests ----------------------------
 
 ACTIVE_CHATS_SQL = """
