@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from chatpulse.functions.text import TAGS
 
 PHI = 0.6180339887498949
+# The same for the starts of rows: 1 / 1.3247..., the root of x^3 = x + 1.
+ROW_STEP = 0.7548776662466927
 
 # QWERTY rows (digits, then the three letter rows).  A key's neighbours are
 # the keys beside it and the touching keys in the rows above and below.
@@ -61,9 +63,15 @@ def _is_tag(w: Column) -> Column:
 
 
 def delete_words(text: Column, row_id: Column, seed: int = 42, p: float = 0.2) -> Column:
-    """Delete each non-tag token with probability `p`; keep order and tags."""
-    offset = _unit(F.lit(seed), F.lit("delete"), row_id)
-    kept = F.filter(_tokens(text), lambda w, i: _is_tag(w) | (_draw(offset, i) >= F.lit(p)))
+    """Delete each non-tag token with probability `p`; keep order and tags.
+
+    Systematic sampling: a row deletes every (1 / p)-th word from a start of its
+    own, and the starts of neighbouring row numbers are evenly spread. The share
+    of deleted words is thus close to `p` in tables of short messages too.
+    """
+    offset = _unit(F.lit(seed), F.lit("delete")) + F.coalesce(row_id, F.lit(0)).cast("double") * F.lit(ROW_STEP)
+    kept = F.filter(_tokens(text), lambda w, i: _is_tag(w) | (
+        F.pmod(offset + i * F.lit(p), F.lit(1.0)) >= F.lit(p)))
     return F.array_join(kept, " ")
 
 

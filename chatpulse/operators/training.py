@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
@@ -26,17 +26,17 @@ from chatpulse.operators.evaluation import classification_metrics, confusion_cou
 class ClassifierSpec:
     """A classifier over hashed token counts; the knobs that matter.
 
-    `model` is "naive_bayes" (multinomial, one distributed pass; the default,
-    best on held-out chat emotion) or "logreg" (multinomial logistic
-    regression, L-BFGS for `max_iter` passes).
+    `model` is "logreg" (multinomial logistic regression, L-BFGS for up to
+    `max_iter` passes; the default penalty did best on a held-out part of the
+    training split) or "naive_bayes" (multinomial, one distributed pass).
     """
 
-    name: str = "hashed_naive_bayes"
-    model: str = "naive_bayes"
+    name: str = "hashed_logreg"
+    model: str = "logreg"
     num_features: int = 1 << 16
     use_idf: bool = False
     max_iter: int = 50
-    reg_param: float = 0.01
+    reg_param: float = 0.1
     elastic_net: float = 0.0
     smoothing: float = 1.0
     balance_classes: bool = False
@@ -53,17 +53,25 @@ def class_weights(train: DataFrame, label_col: str = "label") -> DataFrame:
     counts = train.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.agg(F.sum("_n").alias("_total"), F.count(F.lit(1)).alias("_k")) \
         .withColumn("_one", F.lit(1))
-    weights = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one") \
+    weights = counts.withColumn("_one", F.lit(1)).join(totals, "_one") \
         .select(label_col, (F.col("_total") / (F.col("_k") * F.col("_n"))).alias("_weight"))
-    return train.join(F.broadcast(weights), label_col, "left")
+    return train.join(weights, label_col, "left")
 
 
-def build_pipeline(spec: ClassifierSpec, text_col: str = "text",
-                   label_col: str = "label", seed: int = 42) -> Pipeline:
-    """Tokens -> hashed counts -> (IDF) -> multinomial logistic regression."""
+def build_pipeline(spec: ClassifierSpec, text_col: str = "text", label_col: str = "label",
+                   vocabulary: Sequence[str] | None = None) -> Pipeline:
+    """Tokens -> hashed counts -> (IDF) -> classifier.
+
+    Classes are the labels of `vocabulary`, or else those of the training rows.
+    """
+    if vocabulary is None:
+        indexer = StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc",
+                                handleInvalid="skip")
+    else:
+        indexer = StringIndexerModel.from_labels(sorted(vocabulary), inputCol=label_col, outputCol="_label_idx",
+                                                 handleInvalid="skip")
     stages = [
-        StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc",
-                      handleInvalid="skip"),
+        indexer,
         _tokens_stage(text_col),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=spec.num_features),
     ]
@@ -88,12 +96,13 @@ def build_pipeline(spec: ClassifierSpec, text_col: str = "text",
 
 
 def fit_classifier(train: DataFrame, spec: ClassifierSpec = ClassifierSpec(),
-                   text_col: str = "text", label_col: str = "label") -> PipelineModel:
+                   text_col: str = "text", label_col: str = "label",
+                   vocabulary: Sequence[str] | None = None) -> PipelineModel:
     """Fit on rows with a label; `balance_classes` adds per-class weights."""
     rows = train.where(F.col(label_col).isNotNull())
     if spec.balance_classes:
         rows = class_weights(rows, label_col)
-    return build_pipeline(spec, text_col, label_col).fit(rows)
+    return build_pipeline(spec, text_col, label_col, vocabulary).fit(rows)
 
 
 def model_labels(model: PipelineModel) -> list[str]:
@@ -139,12 +148,16 @@ class MLlibScorer:
 def train_and_predict(corpus: DataFrame, spec: ClassifierSpec = ClassifierSpec(),
                       model_path: str | None = None) -> DataFrame:
     """Fit on the train split, save the model if asked, predict the test split:
-    `row_no, label, prediction, probability`."""
+    `row_no, label, prediction, probability`.
+
+    The label vocabulary, a few words, comes from both splits.
+    """
     train = corpus.where(F.col("split") == "train")
     test = corpus.where((F.col("split") == "test") & F.col("label").isNotNull())
-    model = fit_classifier(train, spec)
+    labels = [r["label"] for r in corpus.where("label is not null").select("label").distinct().collect()]
+    model = fit_classifier(train, spec, vocabulary=labels)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     return predict(model, test).select("row_no", "label", "prediction", "probability")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.columns import normalize_label
 from chatpulse.functions.model_math import masked_mean
-from chatpulse.operators import cleaning, evaluation, inference, training
+from chatpulse.operators import cleaning, evaluation, inference, relabel, training
 from chatpulse.operators.partitioning import spread_rows
 from chatpulse.plans.corpus_jobs import (cleaned_training_corpus, distinct_rows, lexicons,
                                          run_clean_messages)
@@ -118,6 +118,27 @@ def _labelled_corpus(spark: SparkSession, base: str) -> DataFrame:
     return cleaned.withColumns({c: normalize_label(c) for c in LABEL_COLUMNS})
 
 
+PLACEHOLDERS = ("na", "")
+
+
+def saved_label_models(spark: SparkSession, base: str) -> str:
+    """Folder of classifiers fitted on the labelled corpus and saved."""
+    folder = f"{run_folder(spark, 'label_models')}/models"
+    relabel.save_label_models(_labelled_corpus(spark, base), vocabulary(spark, base), folder)
+    return folder
+
+
+def run_repair_failed_labels(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
+    """The chat history with new labels where a model run failed, written and read back.
+
+    `models` names a folder of saved classifiers; nothing is trained then.
+    """
+    out = run_folder(spark, "repair_failed_labels")
+    relabel.repair_failed_labels(read_table(spark, base, "chat_history"), models or saved_label_models(spark, base),
+                                 lexicons(spark, base)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def _cleaned_history(spark: SparkSession, base: str) -> DataFrame:
     history = read_table(spark, base, "chat_history").select("id", "topic", "message")
     return cleaning.clean_messages(spread_rows(history), lexicons(spark, base))
@@ -130,17 +151,19 @@ def run_classify_embeddings(spark: SparkSession, base: str) -> DataFrame:
     train = inference.hashed_mean_encoder(_labelled_corpus(spark, base), "text", "embedding")
     out = inference.hashed_mean_encoder(_cleaned_history(spark, base), "text", "embedding")
     for column in ("toxicity", "emotion"):
-        rows = train.where(~F.col("emotion").eqNullSafe("viewer_request")) if column == "emotion" else train
+        rows = train.where(~F.col(column).isin(*PLACEHOLDERS, "viewer_request"))
         head = training.fit_vector_head(rows, "embedding", column, model="logreg", reg_param=0.0005)
         out = training.apply_vector_head(head, out, "embedding", column)
     return out.select("id", "topic", "message", "toxicity", "toxicity_probability",
                       "emotion", "emotion_probability")
 
 
-def run_classify_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """Interaction type for every history message from token sequences: a
-    classifier over the token ids gives logits, the argmax gives the label."""
-    train = _labelled_corpus(spark, base).withColumnRenamed("interaction_type", "label")
-    model = training.fit_classifier(train, training.ClassifierSpec())
+def run_classify_sequences(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
+    """Interaction type for every history message from token sequences: a saved
+    classifier over the token ids gives logits, the argmax gives the label.
+
+    `models` names a folder of saved classifiers; nothing is trained then.
+    """
+    model = relabel.load_label_model(models or saved_label_models(spark, base), "interaction_type")
     scored = training.predict(model, _cleaned_history(spark, base), "interaction_type")
     return scored.select("id", "topic", "message", "interaction_type", "probability", "logits")

@@ -28,9 +28,13 @@ HISTORY_LAYOUT = ("id", "video_id", "author", "message", "timestamp", "platform"
 
 def run_read_chat_stream(spark: SparkSession, base: str,
                          max_per_trigger: int | None = None) -> DataFrame:
+    """All broker records, read as a stream of at most `max_per_trigger` records a trigger."""
     out = run_folder(spark, "read_chat_stream")
-    records = read_chat_stream(spark, "files", base, max_per_trigger=max_per_trigger,
-                               file_glob="chat_wire.parquet")
+    records = read_chat_stream(spark, "files", base, file_glob="chat_wire.parquet")
+    if max_per_trigger:
+        jobs.run_until_done(jobs.start_record_copy(
+            records, f"{out}/landed", f"{out}/checkpoint-landed", max_per_file=max_per_trigger))
+        records = read_chat_stream(spark, "files", f"{out}/landed", max_per_trigger=max_per_trigger)
     jobs.run_until_done(jobs.start_record_copy(records, f"{out}/records", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/records").select(
         "key", "value", "topic", "partition", "offset", "timestamp")

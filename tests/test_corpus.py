@@ -64,8 +64,9 @@ def _tokens(t):
     return t.split(" ") if t else []
 
 
-def test_delete_words_laws(spark):
-    cleaned = corpus_jobs.run_clean_messages(spark, data_dir("sf0.1")).select("row_no", "text")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
+def test_delete_words_laws(spark, folder):
+    cleaned = corpus_jobs.run_clean_messages(spark, data_dir(folder)).select("row_no", "text")
     out = cleaned.select("row_no", "text", augment.delete_words(
         F.col("text"), F.col("row_no")).alias("aug")).collect()
     deleted = eligible = 0

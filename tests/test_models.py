@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.functions.model_math import masked_mean
-from chatpulse.operators import evaluation, inference, scoring, training
-from chatpulse.plans import corpus_jobs
+from chatpulse.operators import evaluation, inference, relabel, scoring, training
+from chatpulse.operators.evaluation import LABEL_MODELS
+from chatpulse.plans import corpus_jobs, model_jobs
+from chatpulse.sources.tables import read_table
 from tests.conftest import data_dir
 
 LABELS_SCHEMA = "model string, class_index int, label string"
@@ -103,3 +105,37 @@ def test_classifier_beats_majority_at_larger_scale(spark):
     pred = training.train_and_predict(corpus)
     acc = pred.select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc > share
+
+
+def test_saved_classifiers_repair_only_failed_rows(spark, monkeypatch):
+    base = data_dir("odd")
+    folder = model_jobs.saved_label_models(spark, base)
+    monkeypatch.setattr(relabel, "fit_classifier", None)  # saved classifiers need no training
+    found = model_jobs.run_repair_failed_labels(spark, base, folder)
+    history = read_table(spark, base, "chat_history")
+    kept = found.where("not rescored").drop("rescored")
+    assert kept.exceptAll(history).isEmpty() and found.count() == history.count()
+    new = found.where("rescored")
+    assert new.count() == history.where(relabel.only_fallbacks() & F.col("message").isNotNull()).count() > 0
+    for column, model in LABEL_MODELS.items():
+        known = [r["label"] for r in read_table(spark, base, "model_labels").where(F.col("model") == model).collect()]
+        assert new.where(~F.coalesce(F.col(column).isin(known), F.lit(False))).isEmpty()
+    labels = model_jobs.run_classify_sequences(spark, base, folder)
+    assert labels.count() == history.count() and labels.where("interaction_type is null or interaction_type = 'na'").isEmpty()
+
+
+def test_classifiers_beat_the_constant_label_on_held_out_rows(spark):
+    """By the mean share of each label's rows that are found; a constant label finds all rows of one."""
+    base = data_dir("sf0.1")
+    corpus = model_jobs._labelled_corpus(spark, base)
+    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    for column in LABEL_MODELS:
+        rows = relabel.labelled_texts(corpus, read_table(spark, base, "model_labels"), column)
+        pooled = inference.hashed_mean_encoder(rows, "text", "embedding").cache()
+        train, test = pooled.where(~held_out), pooled.where(held_out)
+        head = training.fit_vector_head(train, "embedding", "label", model="logreg", reg_param=0.0005)
+        model = training.fit_classifier(train, training.ClassifierSpec(reg_param=0.01))
+        for scored in (training.predict(model, test), training.apply_vector_head(head, test, "embedding", "prediction")):
+            right = F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("right")
+            assert sum(r["right"] for r in scored.groupBy("label").agg(right).collect()) > 1.05, column
+        pooled.unpersist()

@@ -139,3 +139,45 @@ def test_smallest_position_stays_when_it_arrives_last(spark, tmp_path):
         stream, str(tmp_path / "chat"), str(tmp_path / "rejects"), str(tmp_path / "ck")))
     kept = read_first_copies(spark, str(tmp_path / "chat"), jobs.POSITION)
     assert _rows(kept.select("partition", "offset")) == [(0, 3)]
+
+
+def test_replayed_ingest_batch_changes_no_counts(spark, tmp_path):
+    """The second stream reads what the first wrote; a batch of the first runs again in between."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    wire = read_table(spark, data_dir("sf0.001"), "chat_wire")
+    wire.repartition(3).write.parquet(landing)
+
+    def ingest():
+        records = read_chat_stream(spark, "files", landing, max_per_trigger=1)
+        jobs.run_until_done(jobs.start_chat_ingest(
+            records, f"{out}/history", f"{out}/rejects", f"{out}/ingest", enrich=lambda chat: chat.select(
+                "id", "video_id", "author", "message", F.col("event_time").alias("timestamp"), "platform",
+                *(F.lit(None).cast("string").alias(c) for c in ("emotion", "toxicity", "interaction_type")),
+                "topic", F.col("broker_time").alias("ingested_at"))))
+
+    def signals():
+        jobs.run_until_done(jobs.start_history_signals(
+            history_stream(spark, f"{out}/history"), f"{out}/signals", f"{out}/latest", f"{out}/second"))
+        return sorted(map(tuple, tables.read_signal_history(spark, f"{out}/signals").collect()))
+
+    ingest()
+    first = signals()
+    commits = tmp_path / "out" / "ingest" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    ingest()
+    assert (commits / str(last)).exists() and signals() == first and first
+
+
+def test_no_trigger_exceeds_the_record_cap(spark, tmp_path):
+    source, sizes = str(tmp_path / "source"), []
+    wire = read_table(spark, data_dir("sf0.001"), "chat_wire").limit(150)
+    wire.coalesce(1).write.parquet(source)
+    jobs.run_until_done(jobs.start_record_copy(
+        read_chat_stream(spark, "files", source), f"{source}-capped", str(tmp_path / "a"), max_per_file=16))
+    capped = read_chat_stream(spark, "files", f"{source}-capped", max_per_trigger=16)
+    query = capped.writeStream.option("checkpointLocation", str(tmp_path / "b")).trigger(availableNow=True).foreachBatch(
+        lambda batch, number: sizes.append(batch.count())).start()
+    jobs.run_until_done(query)
+    assert max(sizes) <= 16 and sum(sizes) == wire.select("topic", "partition", "offset").distinct().count()
