@@ -17,8 +17,8 @@ from chatpulse.llm.storage import materialize
 
 SHINGLE = 12
 SIMILARITY = 0.8
-#: Eight bands of three: a pair at similarity 0.8 shares one with probability 0.997, one at 0.3 with 0.2.
-BANDS, ROWS = 8, 3
+#: Six bands of two: a pair at similarity 0.8 shares one with probability 0.998.
+BANDS, ROWS = 6, 2
 WORD = (1 << 32) - 1
 #: Shingles hashed in one row, so that the minima are looked up once for all of them.
 RUN = 4
