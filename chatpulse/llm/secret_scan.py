@@ -10,6 +10,7 @@ rank among the words of all documents.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 from math import log10
@@ -39,15 +40,18 @@ COMMON_WORDS = (
     "changeme", "default", "dragon", "monkey", "master", "hello", "sunshine", "princess", "football", "shadow",
     "access", "token", "value", "string", "your", "here", "none", "null", "true", "false", "guest", "demo",
     "sample", "dummy", "placeholder", "required", "public", "private", "server", "database", "service", "account")
-#: Documents that must hold a word before it counts as known, so that a secret does not make itself cheap.
-KNOWN_FROM = 10
-#: Longest word looked up, in characters.
-LONGEST = 24
+#: Documents that must hold a word, outside of credential values, before it counts as known.
+KNOWN_FROM = 2
+#: Words are looked up by their first letters, at most this many.
+HEAD = 24
+#: Places of a value whose words are looked up together.
+PLACES = 1 << 12
 #: Steps per doubling of a word's number of documents, within which words share a rank.
 RANK_STEPS = 8
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])|(?:19|20)\d\d")
-REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
+#: Longest unit of a repeat, in characters.
+UNIT = 8
 
 
 def _neighbours() -> set[tuple[str, str]]:
@@ -60,14 +64,29 @@ def _neighbours() -> set[tuple[str, str]]:
 NEIGHBOURS = _neighbours()
 
 
-def guess_cost(value: str, words: dict[str, float]) -> float:
+def repeats(value: str) -> tuple[array, array]:
+    """For each place, the shortest unit that repeats from there on (0: none) and where its repeats end."""
+    units, ends = array("b", bytes(len(value))), array("q", bytes(8 * len(value)))
+    for unit in range(UNIT, 0, -1):
+        same = 0
+        for at in range(len(value) - unit - 1, -1, -1):
+            same = same + 1 if value[at] == value[at + unit] else 0
+            if same >= unit:
+                units[at], ends[at] = unit, at + unit + same // unit * unit
+    return units, ends
+
+
+def guess_cost(value: str, words: dict[str, float], limit: float = float("inf")) -> float:
     """Least number of guesses for a value, as a power of ten.
 
     `words` has the cost of each known word. Each segment costs its own guesses
-    and one factor for the kind of segment tried.
+    and one factor for the kind of segment tried. Costs from `limit` on may come
+    back higher than they are, since nothing is built on a start that costs as much.
     """
-    lower, count = value.lower(), len(value)
-    longest = max(map(len, words), default=0)
+    # Letters whose small form is longer than one character stay as they are.
+    lower, count = "".join(low if len(low := char.lower()) == 1 else char for char in value), len(value)
+    lengths = sorted(set(map(len, words)))
+    units, ends = repeats(value)
     alphabet = log10(sum(size for kind, size in (
         (r"[a-z]", 26), (r"[A-Z]", 26), (r"\d", 10), (r"[^a-zA-Z\d]", 33)) if re.search(kind, value)) or 1)
     walk_end = list(range(1, count + 1))  # how far keys go on side by side
@@ -76,9 +95,13 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
             walk_end[at] = walk_end[at + 1]
     cost = [0.0] + [float("inf")] * count
     for start in range(count):
+        if cost[start] >= limit:
+            continue
         here = cost[start] + log10(5)
         cost[start + 1] = min(cost[start + 1], cost[start] + alphabet)
-        for stop in range(start + 2, min(count, start + longest) + 1):
+        for length in lengths:
+            if (stop := start + length) > count:
+                break
             known = words.get(lower[start:stop])
             if known is not None:
                 capitals = 0.0 if value[start:stop].islower() else log10(4)
@@ -88,9 +111,9 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
             cost[stop] = min(cost[stop], here + log10(47) + log10(3) * (stop - start) / 2)
         if found := DATE.match(lower, start):
             cost[found.end()] = min(cost[found.end()], here + (log10(365 * 120) if len(found[0]) > 4 else log10(120)))
-        if found := REPEAT.match(value, start):
-            times = len(found[0]) // len(found[1])
-            cost[found.end()] = min(cost[found.end()], here + alphabet * len(found[1]) + log10(times))
+        if unit := units[start]:
+            stop = ends[start]
+            cost[stop] = min(cost[stop], here + alphabet * unit + log10((stop - start) // unit))
     return cost[count]
 
 
@@ -107,14 +130,16 @@ def guess_spans(text: str, words: dict[str, float]) -> list[tuple[int, int, int]
     """Values beside the name of a credential that are hard to guess."""
     if not CONTEXT_HINT.search(text):
         return []
-    return [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], words) >= HARD]
+    return [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], words, HARD) >= HARD]
 
 
-def words_within(value: str) -> set[str]:
-    """Every run of 2 to LONGEST letters in a value, in lower case."""
-    runs = re.findall(r"[^\W\d_]{2,}", value.lower())
-    return {run[at:stop] for run in runs for at in range(len(run) - 1)
-            for stop in range(at + 2, min(len(run), at + LONGEST) + 1)}
+def heads_within(value: str) -> Iterator[set[str]]:
+    """Every run of 2 to HEAD letters in a value, in lower case, in sets of bounded size."""
+    for run in re.finditer(r"[^\W\d_]{2,}", value.lower()):
+        letters = run[0]
+        for first in range(0, len(letters) - 1, PLACES):
+            yield {letters[at:stop] for at in range(first, min(first + PLACES, len(letters) - 1))
+                   for stop in range(at + 2, min(len(letters), at + HEAD) + 1)}
 
 
 def describe(spans: list[tuple[int, int, int]]) -> str:
@@ -125,9 +150,12 @@ def word_costs(docs: DataFrame, known_from: int = KNOWN_FROM) -> DataFrame:
     """(word, cost) of the words that at least `known_from` documents hold.
 
     The cost is the power of ten of the word's rank by number of documents.
+    Credential values are left out, so that a secret does not make itself cheap,
+    however many copies of it there are.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    counts = (docs.select(F.explode(words).alias("word")).where(f"length(word) between 2 and {LONGEST}")
+    prose = F.regexp_replace("text", "(?i)" + CONTEXT.pattern, " ")
+    words = F.array_distinct(F.split(F.lower(prose), r"[^\p{L}]+"))
+    counts = (docs.select(F.explode(words).alias("word")).where("length(word) >= 2")
               .groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= known_from)
               .withColumn("step", F.floor(F.log2("documents") * RANK_STEPS)))
     counts = materialize(counts, "word-counts")
@@ -143,18 +171,21 @@ def hard_values(values: DataFrame, costs: DataFrame, common: dict[str, float]) -
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "value"):
             for number, value in zip(*(column.to_pylist() for column in batch.columns)):
-                found = list(words_within(value))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * len(found), pa.int64()), pa.array(found, pa.string())], ["number", "word"])
+                for found in heads_within(value):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([number] * len(found), pa.int64()), pa.array(list(found), pa.string())],
+                        ["number", "head"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "value"):
-            hard = [guess_cost(value, dict(zip(words or (), costs or ())) | common) >= HARD for value, words, costs in zip(
+            hard = [guess_cost(value, dict(zip(words or (), costs or ())) | common, HARD) >= HARD for value, words, costs in zip(
                 *(batch.column(name).to_pylist() for name in ("value", "words", "costs")))]
             yield batch.select(["number", "value"]).filter(pa.array(hard, pa.bool_()))
 
-    known = (values.select("number", "value").mapInArrow(split, "number bigint, word string").join(costs, "word")
-             .groupBy("number").agg(F.collect_list(F.struct("word", "cost")).alias("known")))
+    # A long word comes along wherever its first letters are; the judge sees whether the rest follows.
+    known = (values.select("number", "value").mapInArrow(split, "number bigint, head string")
+             .join(costs.withColumn("head", F.left("word", F.lit(HEAD))), "head")
+             .groupBy("number").agg(F.collect_set(F.struct("word", "cost")).alias("known")))
     return (values.join(known, "number", "left")
             .select("number", "value", F.col("known.word").alias("words"), F.col("known.cost").alias("costs"))
             .mapInArrow(judge, "number bigint, value string"))
