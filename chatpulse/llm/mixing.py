@@ -2,9 +2,12 @@
 
 Each source gets a target number of words. A document first gets the whole
 copies that everyone in its source is certain of. What remains of the target is
-filled with one further copy of some documents: each draws a random number, is
-ranked by its odds divided by the odds of its inclusion probability, and the
-lowest ranks are taken until the words reach the target.
+filled with one further copy of some documents, each with an inclusion
+probability in proportion to its length; where that would exceed one, the copy
+is certain. Every document draws a random number and is ranked by its odds
+divided by the odds of its probability, and the lowest ranks are taken until the
+words reach the target. Long documents thus come early and short ones close the
+gap, which keeps small sources near their targets.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ WORDS = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Steps of the rank scale at which words are summed before the exact cut.
 STEPS = 1 << 16
+#: Length classes per doubling of the length; documents of a class share an inclusion probability.
+CLASSES = 8
 
 
 def word_count(text: Column) -> Column:
@@ -61,6 +66,32 @@ def draws(docs: DataFrame, seed: int = 1) -> DataFrame:
                              "draw": (bits + F.lit(0.5)) / F.lit(float(1 << 52))})
 
 
+def length_class(size: Column) -> Column:
+    return F.floor(F.log2(F.greatest(size, F.lit(1))) * CLASSES).cast("int")
+
+
+def inclusion_chances(drawn: DataFrame, targets: DataFrame) -> DataFrame:
+    """(source, chances): the probability of one more copy by length class.
+
+    Probabilities grow with the length and make the expected words equal `open`,
+    the part of the target left to sampling. The longest classes are certain as
+    long as their share would exceed one. A source has a few hundred classes at most.
+    """
+    classes = drawn.groupBy("source", length_class(F.col("size")).alias("class")).agg(
+        F.sum("size").alias("words")).withColumn("length", F.pow(F.lit(2.0), (F.col("class") + 1) / CLASSES))
+    named = targets.select(F.col("source").alias("of"), "open")
+    longest_first = Window.partitionBy("source").orderBy(F.desc("class"))
+    certain = F.coalesce(F.sum("words").over(longest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("length")).over(longest_first.rowsBetween(0, Window.unboundedFollowing))
+    per_word = (classes.join(named, F.expr("source <=> of"))
+                .withColumn("rate", F.try_divide(F.col("open") - certain, rest)))
+    first = F.max(F.when(F.expr("rate * length <= 1"), F.struct("class", "rate")))
+    rates = per_word.groupBy("source").agg(first["rate"].alias("rate"), F.max("class").alias("last"))
+    chance = F.transform(F.sequence(F.lit(0), F.col("last")), lambda n: F.least(
+        F.lit(1.0), F.coalesce("rate", F.lit(1.0)) * F.pow(F.lit(2.0), (n + 1) / CLASSES)))
+    return rates.select(F.col("source").alias("of"), chance.alias("chances"))
+
+
 def sampling_plan(drawn: DataFrame, weights: Sequence[float] = WEIGHTS,
                   growth: float = 1.5, most: float = 2.0) -> DataFrame:
     """Per source: its target, whole copies, and the rank up to which one more is taken.
@@ -75,6 +106,7 @@ def sampling_plan(drawn: DataFrame, weights: Sequence[float] = WEIGHTS,
                .withColumn("share", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
                .withColumn("open", F.col("share") * F.col("source_size")))
     targets = materialize(targets, "mix-targets")
+    targets = materialize(targets.join(inclusion_chances(drawn, targets), F.expr("source <=> of")).drop("of"), "mix-chances")
     ranked = _with_rank(drawn, targets).where("share > 0")
     upward = Window.partitionBy("source").orderBy("step")
     steps = ranked.groupBy("source", "step", "open").agg(F.sum("size").alias("words")).withColumn(
@@ -95,10 +127,10 @@ def sampling_plan(drawn: DataFrame, weights: Sequence[float] = WEIGHTS,
 def _with_rank(drawn: DataFrame, targets: DataFrame) -> DataFrame:
     """Adds the source's columns and the Pareto rank, mapped from (0, inf) into (0, 1)."""
     odds = F.col("draw") / (1 - F.col("draw"))
-    chance = F.col("share") / (1 - F.col("share"))
+    chance = F.get("chances", length_class(F.col("size")))
     named = targets.withColumnRenamed("source", "target_source")
     return (drawn.join(named, F.expr("source <=> target_source")).drop("target_source")
-            .withColumn("rank", odds / (odds + chance))
+            .withColumn("rank", odds * (1 - chance) / (odds * (1 - chance) + chance))
             .withColumn("step", F.floor(F.col("rank") * STEPS)))
 
 
@@ -107,7 +139,7 @@ def with_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     more = F.expr("share > 0 and (step < cut_step or step = cut_step and rank <= cut_rank)")
     return (_with_rank(drawn, plan)
             .withColumn("copies", F.col("whole") + F.coalesce(more, F.lit(False)).cast("long"))
-            .drop("whole", "share", "open", "cut_step", "cut_rank", "rank", "step"))
+            .drop("whole", "share", "open", "chances", "cut_step", "cut_rank", "rank", "step"))
 
 
 def mixture_sizes(docs: DataFrame, seed: int = 1) -> DataFrame:
