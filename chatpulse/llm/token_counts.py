@@ -49,9 +49,9 @@ class PrefixCounter:
         self._rank = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self._parts = {"".join(pair): pair for pair in self._rank}
         self._edges = {token: (self._edge(token, 0), self._edge(token, 1)) for token in self._known}
-        self._longest = max(len(token.removesuffix(self._end)) for token in self._known)
+        self.longest = max(len(token.removesuffix(self._end)) for token in self._known)
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._word = regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}"))
+        self.word = regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}"))
         self._special = [token["content"] for token in spec["added_tokens"]]
         self._letters = byte_letters()
         self._agree = lru_cache(maxsize=1 << 18)(self._follows)
@@ -76,22 +76,28 @@ class PrefixCounter:
     def _plain_counts(self, piece: str) -> list[int]:
         lowered = "".join(map(str.lower, piece))
         if len(lowered) == len(piece) and unicodedata.is_normalized("NFC", piece):
-            return self._normal_counts(lowered)
-        # Characters that compose are one; a cut inside counts as the cut before them.
+            return self.normal_counts(lowered)
+        # Characters that compose are one; a cut inside leaves another character at the end.
         groups = regex.findall(r"\X", piece)
-        normal = ["".join(map(str.lower, unicodedata.normalize("NFC", group))) for group in groups]
-        of_normal = [0, *self._normal_counts("".join(normal))]
+        normal = [self._normal(group) for group in groups]
+        whole = "".join(normal)
+        of_normal = [0, *self.normal_counts(whole)]
+        cuts = CutCounts(self, whole, of_normal)
         counts, at = [], 0
         for group, text in zip(groups, normal):
-            counts += [of_normal[at]] * (len(group) - 1)
+            counts += (cuts.ending(at, self._normal(group[:n])) for n in range(1, len(group)))
             at += len(text)
             counts.append(of_normal[at])
         return counts
 
-    def _normal_counts(self, text: str) -> list[int]:
+    @staticmethod
+    def _normal(text: str) -> str:
+        return "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+
+    def normal_counts(self, text: str) -> list[int]:
         counts = [0] * len(text)
         total = done = 0
-        for match in self._word.finditer(text):
+        for match in self.word.finditer(text):
             start, stop = match.span()
             counts[done:start] = [total] * (start - done)
             counts[start:stop] = [total + n for n in self._word_counts(match[0])]
@@ -102,30 +108,37 @@ class PrefixCounter:
     def _word_counts(self, word: str) -> list[int]:
         """Counts of the prefixes of one word, each with its own end mark."""
         if len(word) > 2 and word[0] == "'" and word[1].isalpha():  # 're, 've, 'll: cut short, these are two words
-            return [1, 2, self._prefix_programme(word)[-1]]
-        return self._prefix_programme(word)
+            return [1, 2, self.prefix_programme(word)[0][-1]]
+        return self.prefix_programme(word)[0]
+
+    def prefix_programme(self, word: str, before: str = "", last: list[str] | None = None,
+                         count: list[int] | None = None) -> tuple[list[int], str, list[str], list[int]]:
+        """Counts of the prefixes of a word, with the state after each byte: letters, last token and count.
 
-    def _prefix_programme(self, word: str) -> list[int]:
+        A word can go on from the state after `before`, of which the last
+        `longest` letters are enough.
+        """
         units = [self._letters[byte] for byte in word.encode()]
-        text, known, agree = "".join(units), self._known, self._agree
-        last, count, ended = [""], [0], []
-        wanted = accumulate(len(char.encode()) for char in word)
+        text, known, agree = before + "".join(units), self._known, self._agree
+        last, count, ended = last or [""], count or [0], []
+        wanted = accumulate((len(char.encode()) for char in word), initial=len(before))
+        next(wanted)
         next_end = next(wanted)
-        for stop in range(1, len(text) + 1):
-            for start in range(stop - 1, max(-1, stop - self._longest - 1), -1):
+        for stop in range(len(before) + 1, len(text) + 1):
+            for start in range(stop - 1, max(-1, stop - self.longest - 1), -1):
                 token = text[start:stop]
                 if token in known and agree(last[start], token):
                     last.append(token)
                     count.append(count[start] + 1)
                     break
             if stop == next_end:
-                for start in range(stop - 1, max(-1, stop - self._longest - 1), -1):
+                for start in range(stop - 1, max(-1, stop - self.longest - 1), -1):
                     token = text[start:stop] + self._end
                     if token in known and agree(last[start], token):
                         ended.append(count[start] + 1)
                         break
                 next_end = next(wanted, 0)
-        return ended
+        return ended, text, last, count
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """The parts that stood at one end of a token while it was merged, and the merge that took each."""
@@ -150,6 +163,45 @@ class PrefixCounter:
         return True
 
 
+class CutCounts:
+    """Counts of a normalised text that is cut short and ends with other characters.
+
+    Positions are asked for in ascending order. Each word is worked out once,
+    and a cut goes on from its state there.
+    """
+
+    def __init__(self, counter: PrefixCounter, text: str, counts: list[int]):
+        self._counter, self._text, self._counts = counter, text, counts
+        self._words = counter.word.finditer(text)
+        self._start = self._stop = 0
+        self._state = None
+
+    def ending(self, at: int, tail: str) -> int:
+        """Tokens of the first `at` characters followed by `tail`."""
+        while self._stop < at and (found := next(self._words, None)):
+            # An apostrophe may form one word with what follows it.
+            joined = found.start() == self._stop and self._text[self._start:self._stop] == "'"
+            self._start, self._stop = found.start() - joined, found.end()
+            self._state = None
+        start = min(self._start, at)
+        if at - start <= 4:
+            return self._counts[start] + (self._counter.normal_counts(self._text[start:at] + tail) or [0])[-1]
+        # Past the short forms, a word goes on while its characters are of one kind.
+        before = self._text[at - 1].replace("'", "!")
+        more = self._counter.word.match(before + tail).end() - 1
+        total = self._counts[at]
+        if more:
+            if self._state is None:
+                self._state = self._counter.prefix_programme(self._text[start:self._stop])[1:]
+                self._bytes = [0, *accumulate(len(char.encode()) for char in self._text[start:self._stop])]
+            letters, last, count = self._state
+            stop = self._bytes[at - start]
+            first = max(0, stop - self._counter.longest)
+            total = self._counts[start] + self._counter.prefix_programme(
+                tail[:more], letters[first:stop], last[first:stop + 1], count[first:stop + 1])[0][-1]
+        return total + (self._counter.normal_counts(tail[more:]) or [0])[-1]
+
+
 class TextCounter:
     """Prefix counts of columns of text; each distinct word is worked out once."""
 

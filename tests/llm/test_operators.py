@@ -5,9 +5,12 @@ All texts, the credentials among them too, are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import math
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -156,7 +159,9 @@ def test_record_checksums():
 def test_counts_of_all_prefixes_equal_the_library():
     library = Tokenizer.from_file(WORD)
     samples = ["It's we'll they've YOU'RE 'r x're", "a\tb \x1cq  k", "<|endoftext|> a<|startoftext|>b<|endof",
-               "ΣΑΣ 日本語 12345 ½ !!'s ??'re", "", None, " ".join(words(9, 40))]
+               "ΣΑΣ 日本語 12345 ½ !!'s ??'re", "", None, " ".join(words(9, 40)),
+               unicodedata.normalize("NFD", "é 'ré !!'é l'été Việt Nam người dùng 한국어텍스트 ガギグゲゴパピプ x≠y;≠ İSTANBUL"),
+               "e\u0301" * 30, "internationale\u0301\u0302s x\u0302\u0323y abcdefgh\u0302 !!!!!!'\u0301s", "1\u03012\u0338"]
     counts, bounds = token_counts.TextCounter(WORD).prefix_counts(pa.array(samples))
     for i, text in enumerate(samples):
         own = counts[bounds[i]:bounds[i + 1]].tolist()
@@ -200,6 +205,35 @@ def test_mixture_comes_near_its_targets(spark):
     assert mixing.mix(docs).count() >= 1
 
 
+def test_targets_follow_the_weights(spark):
+    sizes = spark.createDataFrame([("a", 1000), ("b", 400), ("b", 600), ("c", 1000), (None, 40)], "source string, size long")
+    # 4,560 words by weights 5, 2, 1, 5: a and null stop at twice their size, b and c share the other 2,480 as 2 to 1.
+    found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
+    assert found == {"a": 2000, None: 80, "b": pytest.approx(2480 * 2 / 3), "c": pytest.approx(2480 / 3)}
+
+
+def test_small_sources_with_a_long_document_come_near_their_targets(spark):
+    table = [(n, " ".join(["w"] * (2770 if n % 10 == 0 else 100 + 20 * (n % 10))), f"s{n // 10:02}") for n in range(300)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.mixture_sizes(docs).collect():
+        taken[r["doc_id"] // 10] += r["taken"]
+        target[r["doc_id"] // 10] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= 150 for s in target)
+
+
+def test_inclusion_grows_with_length(spark):
+    sizes = [40, 80, 160, 3000]
+    table = [(n, " ".join(["w"] * (sizes[n % 3] if n % 500 else sizes[3])), "abc"[n // 2000]) for n in range(6000)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string")
+    found = [r for r in mixing.mixture_sizes(docs).collect() if r["doc_id"] >= 4000]
+    assert 0 < found[0]["target"] < found[0]["source_size"]
+    share = {size: np.mean([r["taken"] > 0 for r in found if r["size"] == size]) for size in sizes}
+    # In proportion to the length, and certain where that would exceed one.
+    assert share[3000] == 1 and share[80] / share[40] == pytest.approx(2, rel=0.35)
+    assert share[160] / share[80] == pytest.approx(2, rel=0.35) or share[160] > 0.9
+
+
 def test_fingerprints_estimate_weighted_jaccard(spark):
     bags = {i: words(7, 300)[:300 - 20 * i] + words(70 + i, 20 * i) for i in range(12)}
     texts = spark.createDataFrame([(i, " ".join(bag)) for i, bag in bags.items()] + [(50, ""), (51, None)], "doc_id long, text string")
@@ -249,6 +283,93 @@ def test_secrets_and_guess_costs(docs, spark):
     assert secret_scan.guess_cost("qwertyuiop", cost) < 6 and secret_scan.guess_cost("aaaaaaaaaaaa", cost) < 5
 
 
+def plain_base_spans(text: str) -> str:
+    """The fixed patterns, character by character."""
+    spans, value = [], set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-")
+    names = ("password", "passwd", "secret", "token", "api_key", "apikey")
+
+    def run(at: int, allowed) -> int:
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    at = 0
+    while at < len(text):
+        stop = at + 1
+        for name in names:
+            if "".join(c.lower() if c.isascii() else c for c in text[at:at + len(name)]) == name:
+                mark = at + len(name)
+                mark = run(mark + (text[mark:mark + 1] in ("'", '"')), " ")
+                if text[mark:mark + 1] in (":", "="):
+                    first = run(mark + 1, " ")
+                    first += text[first:first + 1] in ("'", '"')
+                    last = run(first, value)
+                    if last > first:
+                        stop = last
+                        spans += [(at, 0, last)] if last - first >= 6 else []
+        at = stop
+    for kind, start, allowed, least in ((1, "AKIA", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 20), (2, "", "0123456789abcdef", 24)):
+        at = 0
+        while at < len(text):
+            last = run(at, allowed) if text.startswith(start, at) else at
+            spans += [(at, kind, last)] if last - at >= least else []
+            at = max(last, at + 1)
+    return ",".join(f"{('assign', 'access', 'hex')[kind]}:{start}:{stop}" for start, kind, stop in sorted(spans))
+
+
+def test_base_spans_of_odd_texts(docs, texts, spark):
+    # Made-up credentials between words and signs, in random order.
+    draw = random.Random(4)
+    parts = ["password", "Token", "API_KEY", "apikey", "secret", '"', "'", " ", "  ", ":", "=", "AKIA", "Q7" * 9, "0a1b" * 6,
+             "abc12", "Zk9x0Qw7", "é", "\n", "\u017fecret", "x"]
+    odd = {1000 + n: "".join(draw.choices(parts, k=draw.randint(1, 25))) for n in range(400)}
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(list(odd.items()), "doc_id long, text string"))
+    found = secret_scan.scan(table.union(docs.select("doc_id", "text").where("doc_id = 0"))).collect()
+    assert len(found) == len(texts) + len(odd) + 1  # a repeated row comes back twice
+    for row in found:
+        spans = plain_base_spans((texts | odd)[row["doc_id"]])
+        assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == [spans.count(k) for k in ("assign", "access", "hex")]
+        assert set(filter(None, spans.split(","))) <= set(row["spans"].split(","))
+
+
+def test_long_words_and_copied_secrets(spark):
+    # Made-up words and passwords.
+    long_word, secret = "".join(words(31, 12)), "vbqhzkwmtrxw"
+    table = [(n, f"a {long_word} here") for n in range(3)]
+    table += [(10, f"password is {long_word}")] + [(20 + n, f"password is {secret}") for n in range(30)]
+    found = secret_scan.scan(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert len(long_word) > 40 and {r["doc_id"] for r in found if "guess" in r["spans"]} == set(range(20, 50))
+
+
+def test_guess_costs_equal_all_segmentations():
+    known = {"ab": 0.5, "abab": 0.7, "pam": 1.0}  # no two of these letters are neighbours on a keyboard
+
+    def least(value: str, alphabet: float) -> float:
+        """The cheapest way over every first segment."""
+        if not value:
+            return 0.0
+        ways = [alphabet + least(value[1:], alphabet)]
+        ways += [math.log10(5) + cost + least(value[len(word):], alphabet) for word, cost in known.items() if value.startswith(word)]
+        if again := re.match(r"(.{1,8}?)\1+", value):
+            ways.append(math.log10(5) + alphabet * len(again[1]) + math.log10(len(again[0]) // len(again[1])) + least(
+                value[again.end():], alphabet))
+        return min(ways)
+
+    draw = random.Random(8)
+    for _ in range(300):
+        value = "".join(draw.choices("abmp", k=draw.randint(1, 11)))
+        cost = secret_scan.guess_cost(value, known)
+        assert cost == pytest.approx(least(value, math.log10(26)))
+        assert (secret_scan.guess_cost(value, known, 4.0) >= 4.0) == (cost >= 4.0)
+
+
+def test_values_of_a_million_characters_are_judged():
+    draw = random.Random(6)
+    for value, hard in (("a" * 10**6, False), ("".join(draw.choices("abcdefghijklmnop", k=10**6)), True)):
+        assert (secret_scan.guess_cost(value, {"monkey": 1.0}, secret_scan.HARD) >= secret_scan.HARD) == hard
+
+
 def test_quality_on_held_out_documents(spark):
     rng, table, labels = random.Random(3), [], []
     for i in range(1200):
