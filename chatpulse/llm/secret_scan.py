@@ -153,8 +153,9 @@ def word_costs(docs: DataFrame, known_from: int = KNOWN_FROM) -> DataFrame:
     Credential values are left out, so that a secret does not make itself cheap,
     however many copies of it there are.
     """
-    prose = F.regexp_replace("text", "(?i)" + CONTEXT.pattern, " ")
-    words = F.array_distinct(F.split(F.lower(prose), r"[^\p{L}]+"))
+    # The names are in lower case, as the text is here; looking at their first letters first saves time.
+    prose = F.regexp_replace(F.lower("text"), "(?=[pstac])" + CONTEXT.pattern, " ")
+    words = F.array_distinct(F.split(prose, r"[^\p{L}]+"))
     counts = (docs.select(F.explode(words).alias("word")).where("length(word) >= 2")
               .groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= known_from)
               .withColumn("step", F.floor(F.log2("documents") * RANK_STEPS)))
