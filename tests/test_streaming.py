@@ -6,10 +6,12 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from chatpulse.operators import signals
+from chatpulse.plans import stream_jobs
 from chatpulse.sinks import tables
 from chatpulse.sources import wire
 from chatpulse.sources.tables import read_table
@@ -181,3 +183,40 @@ def test_no_trigger_exceeds_the_record_cap(spark, tmp_path):
         lambda batch, number: sizes.append(batch.count())).start()
     jobs.run_until_done(query)
     assert max(sizes) <= 16 and sum(sizes) == wire.select("topic", "partition", "offset").distinct().count()
+
+
+@pytest.fixture(scope="module")
+def stored_both_ways(spark, tmp_path_factory):
+    """The same tables, each as one file and as a folder of several files."""
+    # Chat messages made up for this test.
+    chat = spark.range(12).select(
+        F.format_string("m%d", "id").alias("id"), F.lit("v").alias("video_id"), F.lit("ann").alias("author"),
+        F.lit("hello there").alias("message"), F.timestamp_seconds(F.col("id") * 600).alias("timestamp"),
+        F.lit("youtube").alias("platform"), F.lit("Happy").alias("emotion"), F.lit("Clean").alias("toxicity"),
+        F.lit("Question").alias("interaction_type"), F.lit("chat").alias("topic"),
+        F.timestamp_seconds(F.col("id") * 600 + 5).alias("ingested_at"))
+    wire = chat.select(
+        F.lit(b"v").alias("key"), F.to_json(F.struct(
+            F.col("id").alias("message_id"), "video_id", "author", "message",
+            F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"), "platform",
+        )).cast("binary").alias("value"), "topic", F.lit(0).alias("partition"),
+        F.substring("id", 2, 9).cast("long").alias("offset"), F.col("ingested_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    lexicon = spark.createDataFrame([(1, "teencode", 1, "helo", "hello")],
+                                    "entry_id long, lexicon string, priority int, term string, replacement string")
+    root = tmp_path_factory.mktemp("stored")
+    (root / "files").mkdir()
+    for name, table in (("chat_history", chat), ("chat_wire", wire), ("lexicon_entries", lexicon)):
+        table.repartition(3).write.parquet(str(root / "folders" / f"{name}.parquet"))
+        table.coalesce(1).write.parquet(str(root / "staging" / name))
+        (part,) = (root / "staging" / name).glob("part-*.parquet")
+        shutil.copyfile(part, root / "files" / f"{name}.parquet")
+    return str(root / "files"), str(root / "folders")
+
+
+@pytest.mark.parametrize("job", [
+    stream_jobs.run_chat_ingest_stream,
+])
+def test_stream_reads_a_table_of_several_files(spark, stored_both_ways, job):
+    one_file, folder = (_rows(job(spark, base)) for base in stored_both_ways)
+    assert folder == one_file != []
