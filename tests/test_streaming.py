@@ -221,6 +221,7 @@ def stored_both_ways(spark, tmp_path_factory):
     stream_jobs.run_live_signal_stream,
     stream_jobs.run_publish_live_snapshots,
     stream_jobs.run_read_chat_stream,
+    stream_jobs.run_watermarked_signal_stream,
 ])
 def test_stream_reads_a_table_of_several_files(spark, stored_both_ways, job):
     one_file, folder = (_rows(job(spark, base)) for base in stored_both_ways)
