@@ -115,6 +115,20 @@ def test_lines_link_by_the_shingles_at_every_character(spark):
     assert {r["doc_id"]: r["keep_doc"] for r in line_dedup.line_groups(table).collect()} == want
 
 
+def test_similar_sets_are_found_wherever_they_differ(spark):
+    """Sets at and just below the threshold, with the differing members lowest, highest or mixed."""
+    pairs, want = [], []
+    for size in (1, 4, 5, 10, 35, 200):
+        for lacking in (size // 5, size // 5 + 1):
+            whole = list(range(-size // 2, size - size // 2))
+            for part in (whole[lacking:], whole[:size - lacking], whole[lacking // 2:size - lacking + lacking // 2]):
+                pairs += [(len(pairs), whole, part), (len(pairs) + 1, part, whole)]
+                want += [len(part) * 10 >= size * 8] * 2
+    table = spark.createDataFrame(pairs, "id int, one array<int>, two array<int>").orderBy("id")
+    found = table.select(line_dedup.alike(table["one"], table["two"])).collect()
+    assert [row[0] for row in found] == want and {*want} == {True, False}
+
+
 def expected_ids(texts: dict) -> dict:
     library = Tokenizer.from_file(BYTE)
     return {doc: np.array(library.encode(text, add_special_tokens=False).ids + [0], "<u4")
