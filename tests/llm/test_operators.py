@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from chatpulse.llm import (
     exact_dedup, fingerprints, line_dedup, mixing, packing, quality, secret_scan, simhash, token_counts, token_files)
 from chatpulse.llm.linking import connected_components
+from chatpulse.llm.storage import BATCH_LIMIT, small_batches
 from chatpulse.llm.token_ids import TextEncoder
 
 BYTE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -149,6 +150,18 @@ def test_packing_is_gapless_and_full(docs, texts):
     assert all(filled[i] == 1024 for i in range(len(filled) - 1))
 
 
+def test_packing_gets_its_rows_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    before = spark.conf.get(BATCH_LIMIT)
+    with small_batches(spark, "1m"):
+        rows = spark.range(0, 4000, 1, 1).selectExpr("array_repeat(id, 500) ids").mapInArrow(sizes, "size long").collect()
+    assert len(rows) > 10 and max(row["size"] for row in rows) < 2 << 20
+    assert spark.conf.get(BATCH_LIMIT) == before
+
+
 def test_token_files_round_trip(docs, texts):
     ids, start, want = expected_ids(texts), 0, {}
     for doc in sorted(ids):
