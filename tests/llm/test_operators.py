@@ -121,7 +121,7 @@ def test_similar_sets_are_found_wherever_they_differ(spark):
     pairs, want = [], []
     for size in (1, 4, 5, 10, 35, 200):
         for lacking in (size // 5, size // 5 + 1):
-            whole = list(range(-size // 2, size - size // 2))
+            whole = list(range(-(size // 2), size - size // 2))
             for part in (whole[lacking:], whole[:size - lacking], whole[lacking // 2:size - lacking + lacking // 2]):
                 pairs += [(len(pairs), whole, part), (len(pairs) + 1, part, whole)]
                 want += [len(part) * 10 >= size * 8] * 2
@@ -130,6 +130,22 @@ def test_similar_sets_are_found_wherever_they_differ(spark):
     assert [row[0] for row in found] == want and {*want} == {True, False}
 
 
+def test_line_sketches_rule_out_unlike_lines_only(spark):
+    """Lines with more and more words replaced: no similar pair is lost, and most others go by their sketches."""
+    whole = words(70, 60)
+    lines = [" ".join(whole[:60 - n] + words(71, n)) for n in range(0, 60, 2)] + ["short", "shore", "日本語のテキスト" * 9]
+    sets = [{line[i:i + 12] for i in range(max(1, len(line) - 11))} for line in lines]
+    table = line_dedup._with_sketches(spark.createDataFrame(list(enumerate(lines)), "node long, line string"))
+    one = table.selectExpr("node a", "struct(size, bits) one")
+    two = table.selectExpr("node b", "struct(size, bits) two")
+    pairs = one.crossJoin(two)
+    left = pairs.where(line_dedup.may_be_alike(pairs["one"], pairs["two"])).select("a", "b")
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)}
+    found = {tuple(row) for row in left.collect()}
+    assert similar <= found and len(found) < 2 * len(similar) < len(lines) ** 2
+    assert {tuple(row) for row in line_dedup._similar(left, table.select("node", "line")).collect()} == similar
+
+
 def expected_ids(texts: dict) -> dict:
     library = Tokenizer.from_file(BYTE)
     return {doc: np.array(library.encode(text, add_special_tokens=False).ids + [0], "<u4")
