@@ -300,6 +300,20 @@ def test_fingerprints_of_long_texts_with_many_single_words(spark):
     assert abs(np.mean(same) - 1 / 3) < 0.1
 
 
+def test_versions_of_a_document_have_the_fingerprints_of_their_texts(spark):
+    base = words(80, 200) + ["often"] * 9
+    texts = {0: (" ".join(base), " ".join(base[:150] + words(81, 50))), 1: ("one word", ""), 2: (" \n", "two two words"), 3: ("", None)}
+    table = [(doc, version, text) for doc, both in texts.items() for version, text in enumerate(both)]
+    docs = spark.createDataFrame(table, "doc_id long, version int, text string")
+    found = {row[0]: row[1:] for row in fingerprints.version_fingerprints(docs, ["doc_id"], 2).collect()}
+    alone = {}
+    for version in (0, 1):
+        rows_of = fingerprints.fingerprints(docs.where(f"version = {version}"), ["doc_id"]).collect()
+        alone |= {(row["doc_id"], version): row["samples"] for row in rows_of}
+    assert found == {doc: (alone.get((doc, 0)), alone.get((doc, 1))) for doc in (0, 1, 2)}
+    assert len(alone) == 4 and found[0][0] != found[0][1]
+
+
 def test_words_of_the_corpus_are_no_secrets(spark):
     # Made-up sentences and passwords.
     table = [(n, "the mountain view was beautiful but the answer incorrect") for n in range(12)]
