@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from chatpulse.llm import (
     exact_dedup, fingerprints, line_dedup, mixing, packing, quality, secret_scan, simhash, token_counts, token_files)
-from chatpulse.llm.linking import connected_components
+from chatpulse.llm.linking import connected_components, link_members
 from chatpulse.llm.storage import BATCH_LIMIT, small_batches
 from chatpulse.llm.token_ids import TextEncoder
 
@@ -452,3 +452,23 @@ def test_empty_tables(spark):
                    mixing.mix(docs), token_counts.token_counts(docs, WORD), secret_scan.scan(docs),
                    quality.rate_documents(docs, labels), fingerprints.fingerprints(docs, ["doc_id"])):
         assert result.isEmpty()
+
+
+def test_links_of_a_large_group_are_found_from_few_of_its_pairs(spark):
+    """600 nodes on a line, each like the next 100 on both sides: the hub at one end is like a sixth of them."""
+    values = spark.range(600).selectExpr("id node", "id value")
+    seen = []
+
+    def count(pairs):
+        seen.append(pairs.distinct().count())
+        return pairs
+
+    groups = link_members(values.selectExpr("1L bucket", "node"), values, lambda one, two: (one - two).between(-100, 100), count, 8)
+    assert {tuple(row) for row in groups.collect()} == {(node, 0) for node in range(600)}
+    assert sum(seen) < 8 * 600
+
+
+def test_similar_lines_are_found_without_python_workers(spark):
+    lines = line_dedup._with_sketches(spark.createDataFrame([(1, "one line"), (2, "two lines")], "node long, line string"))
+    found = line_dedup._similar(spark.createDataFrame([(1, 2)], "a long, b long"), lines.select("node", "line"))
+    assert not re.search("Arrow|Python|Pandas", found._jdf.queryExecution().executedPlan().toString())
